@@ -16,11 +16,13 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, explore, reports, trends
+from starmart.plans import checks, estimates, explore, models, reports, trends, warehouse
 from starmart.plans.gold import Star, build_star
-from starmart.plans.silver import build_silver, silver_sales
+from starmart.plans import silver as silver_plans
+from starmart.plans.silver import build_silver
 from starmart.sources.extracts import extract_path, read_extract, read_extracts
 from starmart.schemas import CRM_SALES_DETAILS
+from starmart.session import new_work_dir
 
 # The fixed "as of" date of the published reports and age bands.
 REPORT_DATE = dt.date(2026, 1, 1)
@@ -91,7 +93,7 @@ def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date; read from the cleansed lines, since joins add no dates."""
-    return explore.order_date_range(silver_sales(_raw_sales(spark, source_dir)), "sls_order_dt")
+    return explore.order_date_range(silver_plans.silver_sales(_raw_sales(spark, source_dir)), "sls_order_dt")
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,7 +228,7 @@ def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver(spark, source_dir)["crm_prd_info"]
 
 
-def silver_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleansed sales lines."""
     return _silver(spark, source_dir)["crm_sales_details"]
 
@@ -403,3 +405,68 @@ def check_product_validity(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per check."""
     return checks.quality_summary(_checks(spark, source_dir))
+
+
+# Loads and profiles.
+
+
+def _new_warehouse(spark: SparkSession) -> warehouse.Warehouse:
+    return warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the six extracts into a new warehouse's bronze layer; one audit row per table."""
+    return warehouse.load_bronze(_new_warehouse(spark), source_dir)
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze, then cleanse it into silver; the silver audit rows."""
+    target = _new_warehouse(spark)
+    warehouse.load_bronze(target, source_dir)
+    return warehouse.load_silver(target, REPORT_DATE)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole load from extracts to the published star and reports; all audit rows."""
+    return warehouse.build_warehouse(_new_warehouse(spark), source_dir, REPORT_DATE)
+
+
+def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then list its tables with row counts."""
+    target = _new_warehouse(spark)
+    warehouse.build_warehouse(target, source_dir, REPORT_DATE)
+    return warehouse.table_inventory(target)
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every column of the raw sales extract."""
+    return warehouse.column_profile(_raw_sales(spark, source_dir))
+
+
+# Estimates, clusters and forecasts.
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated buying customers per month."""
+    return estimates.approx_distinct_customers_by_month(_star(spark, source_dir).fact_sales)
+
+
+def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of order value."""
+    return estimates.order_value_quantiles(_star(spark, source_dir).fact_sales)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product numbers on a large share of sales lines, from one pass over the lines."""
+    return estimates.approx_top_products(_silver(spark, source_dir)["crm_sales_details"])
+
+
+def customer_rfm_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers grouped by recency, frequency and spend."""
+    return models.customer_rfm_clusters(_star(spark, source_dir).fact_sales, REPORT_DATE)
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of sales per category."""
+    star = _star(spark, source_dir)
+    return models.monthly_sales_forecast(star.fact_sales, star.dim_products)

@@ -1,0 +1,70 @@
+"""Frequent items in one pass with a bounded error (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters for the values it reads, merging every
+Arrow batch into them and shrinking them back to ``k`` whenever they grow; it
+emits those counters and its line count.  Summaries are merged by adding
+counters per value (one small aggregation).  Every estimate undercounts by at
+most ``n / (k + 1)``, where ``n`` is the number of values read, so with
+``k + 1 >= 1 / epsilon`` the error is at most ``epsilon * n``.  Memory per task
+and rows shuffled per task are bounded by ``k`` whatever the data, so a hot
+value costs nothing extra.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "value string, counter long, lines long"
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the ``k`` largest counters, each lowered by the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="stable")
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _summarize(k: int, spill: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        lines = 0
+        for batch in batches:
+            values = batch["value"].dropna()
+            lines += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > spill:
+                counts = _shrink(counts, k)
+        counts = _shrink(counts, k)
+        out = pd.DataFrame({"value": counts.index.astype(str), "counter": counts.values.astype("int64"), "lines": 0})
+        yield pd.concat([out, pd.DataFrame({"value": [None], "counter": [0], "lines": [lines]})], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, col: str, support: float, epsilon: float) -> DataFrame:
+    """Values of ``col`` (NULL ignored) occurring on at least ``support`` of the rows.
+
+    Returns ``(value, est_count, total)``.  Every value with a share of at least
+    ``support`` is returned; none with a share below ``support - epsilon``;
+    ``est_count`` is within ``epsilon * total`` of the true count (never above it).
+    """
+    if not 0 < epsilon < support <= 1:
+        raise ValueError("need 0 < epsilon < support <= 1")
+    k = math.ceil(1 / epsilon) - 1
+    summaries = df.select(F.col(col).cast("string").alias("value")).mapInPandas(
+        _summarize(k, spill=8 * (k + 1)), _SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("value").agg(F.sum("counter").alias("est_count"), F.sum("lines").alias("lines"))
+    with_total = merged.withColumn("total", F.sum("lines").over(Window.partitionBy()))
+    threshold = (support - epsilon) * F.col("total")
+    return with_total.filter(F.col("value").isNotNull() & (F.col("est_count") >= threshold)).select(
+        "value", F.col("est_count").cast("double").alias("est_count"), "total"
+    )

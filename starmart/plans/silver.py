@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
@@ -24,6 +24,7 @@ from starmart.operators.cleanse import (
     strip_prefix,
 )
 from starmart.functions.dialect import yyyymmdd_to_date
+from starmart.operators.merge import upsert_table
 from starmart.operators.versioning import derive_validity
 
 SILVER_TABLES = (
@@ -81,9 +82,12 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | None = Non
     return stamp_load_time(cleansed, loaded_at or _now())
 
 
-def silver_sales(crm_sales_details: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Sales lines with real dates and repaired amounts and prices; no line is dropped."""
-    cleansed = crm_sales_details.select(
+def cleanse_sales(crm_sales_details: DataFrame) -> DataFrame:
+    """Sales lines with real dates and repaired amounts and prices; no line is dropped.
+
+    A single projection, so it also runs unchanged on a stream of lines.
+    """
+    return crm_sales_details.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -94,7 +98,11 @@ def silver_sales(crm_sales_details: DataFrame, loaded_at: dt.datetime | None = N
         "sls_quantity",
         repaired_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
     )
-    return stamp_load_time(cleansed, loaded_at or _now())
+
+
+def silver_sales(crm_sales_details: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Cleansed sales lines (see ``cleanse_sales``) stamped with the load time."""
+    return stamp_load_time(cleanse_sales(crm_sales_details), loaded_at or _now())
 
 
 def silver_demographics(erp_cust_az12: DataFrame, as_of: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -132,3 +140,14 @@ def build_silver(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.dat
         "erp_loc_a101": silver_locations(bronze["erp_loc_a101"], loaded_at),
         "erp_px_cat_g1v2": silver_categories(bronze["erp_px_cat_g1v2"], loaded_at),
     }
+
+
+def upsert_customers(spark: SparkSession, table: str, location: str, batch: DataFrame) -> int:
+    """Merge a batch of raw customer records into the silver customer table ``table``.
+
+    The batch is cleansed like the full load; per customer id the record with
+    the latest create date wins and a record never replaces a later one, so
+    after all batches, in any order, the table equals a full load of all
+    records.  Re-applying a batch changes nothing.  Returns the table's rows.
+    """
+    return upsert_table(spark, table, location, batch, silver_customers, ["cst_id"], "cst_create_date")
