@@ -70,11 +70,13 @@ class Star:
 
     @property
     def dim_customers(self) -> DataFrame:
-        return self.customers.df
+        """The customer dimension, marked for broadcast when its measured size allows."""
+        return broadcast_if_small(self.customers.df, self.customers.approx_bytes)
 
     @property
     def dim_products(self) -> DataFrame:
-        return self.products.df
+        """The product dimension, marked for broadcast when its measured size allows."""
+        return broadcast_if_small(self.products.df, self.products.approx_bytes)
 
     @property
     def fact_sales(self) -> DataFrame:
