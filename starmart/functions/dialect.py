@@ -61,14 +61,14 @@ def yyyymmdd_to_date(c: Column | str) -> Column:
 
     NULL when the value is NULL, not positive, not exactly eight digits or not
     a real calendar day (such as the 31st of February).  Built from integer
-    arithmetic so that no parser setting can change the answer.
+    arithmetic so that no parser setting can change the answer: the first of
+    the month plus the day offset must stay in the same month.
     """
     v = _col(c).cast("bigint")
-    year = F.call_function("div", v, F.lit(10000)).cast("int")
-    month = (F.call_function("div", v, F.lit(100)) % 100).cast("int")
-    day = (v % 100).cast("int")
-    eight_digits = (v >= 10000000) & (v <= 99999999)
-    valid_month = eight_digits & month.between(1, 12)
-    # The inner CASE only runs for a valid month, so make_date never sees one out of range.
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(valid_month, F.when(day.between(1, days_in_month), F.make_date(year, month, day)))
+    month = F.call_function("div", v, F.lit(100)) % 100
+    day = v % 100
+    plausible = (v >= 10000000) & (v <= 99999999) & month.between(1, 12) & day.between(1, 31)
+    # make_date only runs for a month in range (CASE evaluates lazily).
+    first_of_month = F.make_date(F.call_function("div", v, F.lit(10000)).cast("int"), month.cast("int"), F.lit(1))
+    candidate = F.date_add(first_of_month, (day - 1).cast("int"))
+    return F.when(plausible, F.when(F.month(candidate) == month, candidate))

@@ -2,8 +2,9 @@
 
 ``source_dir`` holds the six raw extracts (``<name>.parquet``).  The silver
 tables and the gold star are built once per session and source folder and
-reused by every job on them: both dimensions are materialised in the session's
-checkpoint folder, so their surrogate keys stay fixed across jobs.  Call
+reused by every job on them: both dimensions and the fact are materialised in
+the session's checkpoint folder, so surrogate keys stay fixed across jobs and
+no job repeats the joins that build the fact.  Call
 ``forget_loads`` to drop that state after the extracts change.
 
 Reports and age calculations use ``REPORT_DATE`` unless given another date.
@@ -20,13 +21,16 @@ from starmart.plans import checks, estimates, explore, models, reports, trends,
 from starmart.plans.gold import Star, build_star
 from starmart.plans import silver as silver_plans
 from starmart.plans.silver import build_silver
-from starmart.sources.extracts import extract_path, read_extract, read_extracts
+from starmart.sources.extracts import extract_path, read_extract, read_extracts, spread
 from starmart.schemas import CRM_SALES_DETAILS
 from starmart.session import new_work_dir
 
 # The fixed "as of" date of the published reports and age bands.
 REPORT_DATE = dt.date(2026, 1, 1)
 
+# Silver tables whose cleansing shuffles (newest record, validity ranges).
+SHUFFLED_SILVER = ("crm_cust_info", "crm_prd_info")
+
 _lock = threading.Lock()
 _loads: dict[tuple, tuple[dict[str, DataFrame], Star]] = {}
 
@@ -41,7 +45,11 @@ def load(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) ->
     with _lock:
         if key not in _loads:
             silver = build_silver(read_extracts(spark, source_dir), as_of)
-            _loads[key] = (silver, build_star(silver))
+            # The two silver tables built with shuffles are read by several
+            # checks and by the dimensions; store them once.
+            for name in SHUFFLED_SILVER:
+                silver[name] = silver[name].checkpoint(eager=True)
+            _loads[key] = (silver, build_star(silver, materialize_fact=True))
         return _loads[key]
 
 
@@ -60,7 +68,7 @@ def _star(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) ->
 
 
 def _raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_extract(spark, extract_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
+    return spread(read_extract(spark, extract_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS))
 
 
 # Exploration.

@@ -183,8 +183,15 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
     )
 
 
-def build_star(silver: dict[str, DataFrame]) -> Star:
-    """Number both dimensions (materialising them) and define the fact over them."""
+def build_star(silver: dict[str, DataFrame], materialize_fact: bool = False) -> Star:
+    """Number both dimensions (materialising them) and define the fact over them.
+
+    With ``materialize_fact`` the fact is also checkpointed, for a load that
+    many queries will read; otherwise it stays a plan over silver sales.
+    """
     customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return Star(customers, products, fact_sales(silver["crm_sales_details"], products, customers))
+    fact = fact_sales(silver["crm_sales_details"], products, customers)
+    if materialize_fact:
+        fact = fact.checkpoint(eager=True)
+    return Star(customers, products, fact)

@@ -29,7 +29,7 @@ from starmart.plans.gold import build_star
 from starmart.plans.reports import customer_report, product_report
 from starmart.plans.silver import SILVER_TABLES, build_silver
 from starmart.schemas import EXTRACTS
-from starmart.sources.extracts import extract_path, read_extract
+from starmart.sources.extracts import LARGE_EXTRACTS, extract_path, read_extract, spread
 
 LAYERS = ("bronze", "silver", "gold")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "customer_report", "product_report")
@@ -124,10 +124,12 @@ def load_bronze(warehouse: Warehouse, source_dir: str, fmt: str = "parquet") ->
     """Copy the six extracts, unchanged, into the bronze layer; one audit row per table."""
     warehouse.create_layers()
     run = _Run(warehouse)
-    for name, schema in EXTRACTS.items():
-        run.write("bronze", name, lambda name=name, schema=schema: read_extract(
-            warehouse.spark, extract_path(source_dir, name, fmt), schema, fmt
-        ))
+    def extract(name: str) -> DataFrame:
+        df = read_extract(warehouse.spark, extract_path(source_dir, name, fmt), EXTRACTS[name], fmt)
+        return spread(df) if name in LARGE_EXTRACTS else df
+
+    for name in EXTRACTS:
+        run.write("bronze", name, lambda name=name: extract(name))
     return run.result()
 
 

@@ -7,6 +7,7 @@ import io
 import re
 
 from starmart import jobs
+from starmart.plans import gold
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -25,8 +26,10 @@ def test_star_and_reports_run_without_python(spark, sf001):
 
 
 def test_fact_broadcasts_measured_dimensions(spark, sf001):
-    text = plan(jobs.fact_sales(spark, sf001))
+    silver, star = jobs.load(spark, sf001)
+    text = plan(gold.fact_sales(silver["crm_sales_details"], star.products, star.customers))
     assert text.count("BroadcastHashJoin") >= 2
+    assert not any(node in text for node in PYTHON_NODES)
 
 
 def test_order_count_reads_one_column(spark, sf001):
