@@ -15,10 +15,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The per-task summary code is shipped to executors by value, so they need
+# pandas but not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "value string, counter long, lines long"
 
 
@@ -63,8 +70,8 @@ def frequent_items(df: DataFrame, col: str, support: float, epsilon: float) -> D
         _summarize(k, spill=8 * (k + 1)), _SUMMARY_SCHEMA
     )
     merged = summaries.groupBy("value").agg(F.sum("counter").alias("est_count"), F.sum("lines").alias("lines"))
+    # The number of values read, carried by the NULL group.  The window sees
+    # only merged summaries (at most k rows per input task), never the data.
     with_total = merged.withColumn("total", F.sum("lines").over(Window.partitionBy()))
-    threshold = (support - epsilon) * F.col("total")
-    return with_total.filter(F.col("value").isNotNull() & (F.col("est_count") >= threshold)).select(
-        "value", F.col("est_count").cast("double").alias("est_count"), "total"
-    )
+    keep = F.col("value").isNotNull() & (F.col("est_count") >= (support - epsilon) * F.col("total"))
+    return with_total.filter(keep).select("value", F.col("est_count").cast("double").alias("est_count"), "total")

@@ -7,8 +7,10 @@ is the table in the Spark catalog (database ``bronze``, ``silver`` or
 pointing at its previous contents; the failure is recorded and the load stops
 with an error.  Reruns on the same input publish the same rows.
 
-Every write is audited: layer, table, rows written (counted while writing,
-with an ``Observation``, so no second pass), seconds, status and error.  The
+Independent tables of a layer are written concurrently (separate Spark jobs
+sharing the cluster) and published in load order.  Every write is audited:
+layer, table, rows written (counted while writing, with an ``Observation``, so
+no second pass), seconds, status and error.  The
 audit rows are appended to ``<root>/_audit``.  Earlier run folders are kept;
 removing them is left to the warehouse's retention policy.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -90,24 +93,48 @@ class _Run:
     run_id: str = field(default_factory=lambda: dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
     audit: list[tuple] = field(default_factory=list)
 
-    def write(self, layer: str, table: str, build: Callable[[], DataFrame]) -> None:
-        """Build and write one table, publish it, and audit the outcome; raise on failure."""
+    def _path(self, layer: str, table: str) -> str:
+        return f"{self.warehouse.root}/{layer}/{table}/run={self.run_id}"
+
+    def _store(self, layer: str, table: str, build: Callable[[], DataFrame]) -> tuple[int | None, str | None, float]:
+        """Write one table to its run folder; returns (rows, error, seconds)."""
         started = time.monotonic()
-        path = f"{self.warehouse.root}/{layer}/{table}/run={self.run_id}"
-        rows, status, error = None, "ok", None
         try:
             observation = Observation(f"{layer}.{table}.{self.run_id}")
             observed = build().observe(observation, F.count(F.lit(1)).alias("rows"))
-            observed.write.mode("overwrite").parquet(path)
-            rows = int(observation.get["rows"])
-            self.warehouse.publish(layer, table, path)
+            observed.write.mode("overwrite").parquet(self._path(layer, table))
+            return int(observation.get["rows"]), None, time.monotonic() - started
         except Exception as exc:
-            status, error = "failed", f"{type(exc).__name__}: {exc}"[:2000]
-        seconds = round(time.monotonic() - started, 3)
-        self.audit.append((self.run_id, layer, table, rows, seconds, status, error, dt.datetime.now()))
-        if status != "ok":
-            self._append_audit()
-            raise LoadError(f"loading {layer}.{table} failed: {error}")
+            return None, f"{type(exc).__name__}: {exc}"[:2000], time.monotonic() - started
+
+    def write_all(self, layer: str, builds: list[tuple[str, Callable[[], DataFrame]]]) -> None:
+        """Write independent tables concurrently, then publish them in order.
+
+        Publishing stops at the first failure: that table and every later one
+        keep their previous contents, exactly as a one-by-one load that stops
+        at the failure would leave them.  Folders written for unpublished
+        tables are never referenced.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(builds))) as pool:
+            futures = [(table, pool.submit(self._store, layer, table, build)) for table, build in builds]
+            outcomes = [(table, future.result()) for table, future in futures]
+        for table, (rows, error, seconds) in outcomes:
+            if error is None:
+                try:
+                    self.warehouse.publish(layer, table, self._path(layer, table))
+                except Exception as exc:
+                    error = f"{type(exc).__name__}: {exc}"[:2000]
+            status = "ok" if error is None else "failed"
+            self.audit.append(
+                (self.run_id, layer, table, rows if error is None else None, round(seconds, 3), status, error, dt.datetime.now())
+            )
+            if error is not None:
+                self._append_audit()
+                raise LoadError(f"loading {layer}.{table} failed: {error}")
+
+    def write(self, layer: str, table: str, build: Callable[[], DataFrame]) -> None:
+        """Write, publish and audit one table; raise on failure."""
+        self.write_all(layer, [(table, build)])
 
     def _append_audit(self) -> None:
         spark = self.warehouse.spark
@@ -128,8 +155,7 @@ def load_bronze(warehouse: Warehouse, source_dir: str, fmt: str = "parquet") ->
         df = read_extract(warehouse.spark, extract_path(source_dir, name, fmt), EXTRACTS[name], fmt)
         return spread(df) if name in LARGE_EXTRACTS else df
 
-    for name in EXTRACTS:
-        run.write("bronze", name, lambda name=name: extract(name))
+    run.write_all("bronze", [(name, lambda name=name: extract(name)) for name in EXTRACTS])
     return run.result()
 
 
@@ -142,8 +168,7 @@ def load_silver(warehouse: Warehouse, as_of: dt.date, loaded_at: dt.datetime | N
     warehouse.create_layers()
     silver = build_silver(_bronze(warehouse), as_of, loaded_at or dt.datetime.now().replace(microsecond=0))
     run = _Run(warehouse)
-    for name in SILVER_TABLES:
-        run.write("silver", name, lambda name=name: silver[name])
+    run.write_all("silver", [(name, lambda name=name: silver[name]) for name in SILVER_TABLES])
     return run.result()
 
 
@@ -152,12 +177,15 @@ def load_gold(warehouse: Warehouse, as_of: dt.date) -> DataFrame:
     silver = {name: warehouse.table("silver", name) for name in SILVER_TABLES}
     run = _Run(warehouse)
     star = build_star(silver)
-    run.write("gold", "dim_customers", lambda: star.dim_customers)
-    run.write("gold", "dim_products", lambda: star.dim_products)
-    run.write("gold", "fact_sales", lambda: star.fact_sales)
+    run.write_all(
+        "gold",
+        [("dim_customers", lambda: star.dim_customers), ("dim_products", lambda: star.dim_products), ("fact_sales", lambda: star.fact_sales)],
+    )
     fact, cust, prod = (warehouse.table("gold", t) for t in ("fact_sales", "dim_customers", "dim_products"))
-    run.write("gold", "customer_report", lambda: customer_report(fact, cust, as_of))
-    run.write("gold", "product_report", lambda: product_report(fact, prod, as_of))
+    run.write_all(
+        "gold",
+        [("customer_report", lambda: customer_report(fact, cust, as_of)), ("product_report", lambda: product_report(fact, prod, as_of))],
+    )
     return run.result()
 
 

@@ -67,3 +67,23 @@ def test_column_profile_measures_text_forms(spark):
     df = spark.createDataFrame([("ab ", 5), (None, -12), ("c", None)], "s string, n long")
     got = [tuple(r) for r in warehouse.column_profile(df).collect()]
     assert got == [(1, "s", "string", "YES", 3, 1), (2, "n", "bigint", "YES", 3, 1)]
+
+
+def test_failure_in_the_middle_stops_publishing_there(spark, sf0001, scratch):
+    wh = _warehouse(spark, scratch)
+    warehouse.load_bronze(wh, sf0001)
+    before = {name: wh.table("bronze", name).count() for name in EXTRACTS}
+    # A made-up delivery: customers cut to ten rows, sales with a wrong column count.
+    broken = f"{scratch}/broken"
+    for name, schema in EXTRACTS.items():
+        df = read_extract(spark, extract_path(sf0001, name), schema)
+        if name == "crm_cust_info":
+            df = df.limit(10)
+        if name == "crm_sales_details":
+            df = df.select("sls_ord_num", "sls_prd_key")
+        df.write.parquet(extract_path(broken, name))
+    with pytest.raises(warehouse.LoadError, match="crm_sales_details"):
+        warehouse.load_bronze(wh, broken)
+    after = {name: wh.table("bronze", name).count() for name in EXTRACTS}
+    assert after["crm_cust_info"] == 10
+    assert {k: v for k, v in after.items() if k != "crm_cust_info"} == {k: v for k, v in before.items() if k != "crm_cust_info"}
