@@ -478,3 +478,14 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next three months of sales per category."""
     star = _star(spark, source_dir)
     return models.monthly_sales_forecast(star.fact_sales, star.dim_products)
+
+
+def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per category against the previous year."""
+    star = _star(spark, source_dir)
+    return trends.year_over_year(star.fact_sales, star.dim_products, "category")
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to shipping and to due date, and late lines, per order month."""
+    return trends.shipping_lead_times(_star(spark, source_dir).fact_sales)

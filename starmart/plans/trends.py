@@ -214,3 +214,24 @@ def customer_segment_summary(report: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"), F.sum("total_sales").alias("total_sales"))
         .withColumn("avg_sales", int_div(F.col("total_sales"), F.col("customers")))
     )
+
+
+def shipping_lead_times(fact: DataFrame) -> DataFrame:
+    """Per order month: dated lines, mean days to ship and to the due date, and lines shipped late.
+
+    Only lines with an order date count; the means skip lines without a
+    shipping (or due) date, and a line is late when it ships after its due date.
+    """
+    days_to_ship = F.datediff("shipping_date", "order_date")
+    days_to_due = F.datediff("due_date", "order_date")
+    return (
+        _dated(fact)
+        .groupBy(_period("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg(days_to_ship).alias("avg_days_to_ship"),
+            F.avg(days_to_due).alias("avg_days_to_due"),
+            F.count(F.when(F.col("shipping_date") > F.col("due_date"), True)).alias("late_lines"),
+        )
+        .orderBy("period")
+    )

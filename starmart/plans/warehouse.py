@@ -197,6 +197,11 @@ def build_warehouse(warehouse: Warehouse, source_dir: str, as_of: dt.date, fmt:
     return bronze.unionByName(silver).unionByName(gold)
 
 
+def load_audit(warehouse: Warehouse) -> DataFrame:
+    """Every audited write of the warehouse: run, layer, table, rows, seconds, status, error."""
+    return warehouse.spark.read.schema(AUDIT_SCHEMA).parquet(f"{warehouse.root}/_audit")
+
+
 def table_inventory(warehouse: Warehouse) -> DataFrame:
     """Every table and view of the three layers with its kind and row count.
 

@@ -48,8 +48,9 @@ def test_build_is_complete_and_idempotent(spark, sf0001, scratch):
     assert same_bag(fact_before, wh.table("gold", "fact_sales").collect())
     inventory = {(r.table_schema, r.table_name): r.row_count for r in warehouse.table_inventory(wh).collect()}
     assert inventory == {k: v[0] for k, v in first.items()}
-    audit = spark.read.parquet(f"{wh.root}/_audit")
+    audit = warehouse.load_audit(wh)
     assert audit.count() == 34 and audit.filter("seconds is null").count() == 0
+    assert audit.select("run_id").distinct().count() == 6
 
 
 def test_failed_table_keeps_previous_contents(spark, sf0001, scratch):
