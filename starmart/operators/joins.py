@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.sketches import frequent_items
+
 # Largest table, in bytes of raw column data, that starmart broadcasts to every
 # executor.  Override with the session setting ``starmart.broadcast.maxBytes``.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
@@ -35,3 +37,34 @@ def broadcast_lookup(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Share of lines above which a join key is treated as hot when the dimension is shuffled.
+HOT_KEY_SHARE = 0.01
+
+
+def left_join_dimension(
+    lines: DataFrame, dim: DataFrame, key: str, approx_bytes: int, hot_share: float = HOT_KEY_SHARE
+) -> DataFrame:
+    """Left join of fact ``lines`` to ``dim`` on column ``key`` (present in both), every line kept.
+
+    A dimension under the broadcast limit is broadcast.  A larger one is joined
+    by shuffle, but first the keys carrying at least ``hot_share`` of the lines
+    are found in one bounded pass (Misra-Gries summaries); lines with those
+    keys join a broadcast of just the hot keys' dimension rows, so no hot key
+    is ever shuffled into a single task.  The result is the same rows either way.
+    """
+    if approx_bytes <= broadcast_limit(lines.sparkSession):
+        return lines.join(F.broadcast(dim), key, "left")
+    # At most 2 / hot_share keys can pass the sketch's threshold of hot_share / 2.
+    found = frequent_items(lines.select(key), key, support=hot_share, epsilon=hot_share / 2)
+    hot = [r["value"] for r in found.collect()]
+    if not hot:
+        return lines.join(dim, key, "left")
+    as_text = F.col(key).cast("string")
+    hot_dim = dim.filter(as_text.isin(hot))
+    if hot_dim.limit(DEFAULT_LOOKUP_MAX_ROWS + 1).count() > DEFAULT_LOOKUP_MAX_ROWS:
+        return lines.join(dim, key, "left")
+    hot_lines = lines.filter(as_text.isin(hot))
+    cold_lines = lines.filter(F.col(key).isNull() | ~as_text.isin(hot))
+    return hot_lines.join(F.broadcast(hot_dim), key, "left").unionByName(cold_lines.join(dim, key, "left"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.codes import NOT_AVAILABLE
 from starmart.functions.dialect import match_key
-from starmart.operators.joins import broadcast_if_small, broadcast_lookup
+from starmart.operators.joins import broadcast_if_small, broadcast_lookup, left_join_dimension
 from starmart.operators.keys import Keyed, assign_surrogate_keys
 
 DIM_CUSTOMERS_COLUMNS = (
@@ -149,14 +149,12 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
 
     Product numbers match ignoring case and trailing spaces, customers by id.
     A line pairs with every dimension row of its natural key, so a repeated
-    natural key multiplies the line; no match leaves a NULL key.
+    natural key multiplies the line; no match leaves a NULL key.  Each join
+    broadcasts the dimension when it is small and otherwise splits off the
+    hot keys (``operators.joins.left_join_dimension``).
     """
-    prod = broadcast_if_small(
-        products.df.select(match_key("product_number").alias("_pk"), "product_key"), products.approx_bytes
-    )
-    cust = broadcast_if_small(
-        customers.df.select(F.col("customer_id").alias("_ck"), "customer_key", "country"), customers.approx_bytes
-    )
+    prod = products.df.select(match_key("product_number").alias("_pk"), "product_key")
+    cust = customers.df.select(F.col("customer_id").alias("_ck"), "customer_key", "country")
     lines = sales.select(
         "sls_ord_num",
         match_key("sls_prd_key").alias("_pk"),
@@ -168,7 +166,8 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
         "sls_quantity",
         "sls_price",
     )
-    joined = lines.join(prod, "_pk", "left").join(cust, "_ck", "left")
+    with_product = left_join_dimension(lines, prod, "_pk", products.approx_bytes)
+    joined = left_join_dimension(with_product, cust, "_ck", customers.approx_bytes)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -8,6 +8,7 @@ import re
 
 from starmart import jobs
 from starmart.plans import gold
+from tests.helpers import bag_diff, same_bag
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -51,3 +52,17 @@ def test_reports_aggregate_before_joining(spark, sf001):
     text = plan(jobs.customer_report(spark, sf001))
     assert "Window" not in text
     assert "SortMergeJoin" not in text
+
+
+def test_fact_without_broadcast_splits_hot_keys_and_keeps_rows(spark, sf001):
+    silver, star = jobs.load(spark, sf001)
+    expected = star.fact_sales.collect()
+    spark.conf.set("starmart.broadcast.maxBytes", "0")
+    try:
+        shuffled = gold.fact_sales(silver["crm_sales_details"], star.products, star.customers)
+        text = plan(shuffled)
+        got = shuffled.collect()
+    finally:
+        spark.conf.unset("starmart.broadcast.maxBytes")
+    assert "Union" in text and "SortMergeJoin" in text
+    assert same_bag(got, expected), bag_diff(got, expected)
