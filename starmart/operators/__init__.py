@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleansing, versioning, keys, joins, quality checks, sketches and merges."""

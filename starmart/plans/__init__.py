@@ -1,0 +1 @@
+"""The warehouse plans: silver, gold, exploration, reports, trends, estimates, models, checks and loads."""

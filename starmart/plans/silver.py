@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from starmart.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
 from starmart.operators.cleanse import (
-    decode,
+    conform_keys,
+    decode_codes,
+    fill_defaults,
     keep_latest,
-    normalized_country,
-    repaired_sales_amount,
-    repaired_unit_price,
+    normalize_country,
+    null_future_dates,
+    parse_int_dates,
+    repair_sales,
+    split_product_key,
     stamp_load_time,
-    strip_prefix,
+    trim_columns,
 )
-from starmart.functions.dialect import yyyymmdd_to_date
 from starmart.operators.merge import upsert_table
 from starmart.operators.versioning import derive_validity
 
@@ -48,16 +51,9 @@ def silver_customers(crm_cust_info: DataFrame, loaded_at: dt.datetime | None = N
     The customer key passes unchanged.
     """
     latest = keep_latest(crm_cust_info, ["cst_id"], "cst_create_date")
-    cleansed = latest.select(
-        "cst_id",
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        decode("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode("cst_gndr", CRM_GENDER).alias("cst_gndr"),
-        "cst_create_date",
-    )
-    return stamp_load_time(cleansed, loaded_at or _now())
+    trimmed = trim_columns(latest, ["cst_firstname", "cst_lastname"])
+    decoded = decode_codes(decode_codes(trimmed, "cst_marital_status", MARITAL_STATUS), "cst_gndr", CRM_GENDER)
+    return stamp_load_time(decoded, loaded_at or _now())
 
 
 def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -68,15 +64,11 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | None = Non
     """
     dated = crm_prd_info.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
     versioned = derive_validity(dated, key="prd_key", start="prd_start_dt", end="prd_end_dt")
-    raw_key = F.col("prd_key")
-    cleansed = versioned.select(
-        "prd_id",
-        F.translate(F.substring(raw_key, 1, 5), "-", "_").alias("cat_id"),
-        F.substring(raw_key, 7, 1 << 30).alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0).cast("bigint")).alias("prd_cost"),
-        decode("prd_line", PRODUCT_LINE).alias("prd_line"),
-        "prd_start_dt",
+    split = split_product_key(versioned, "prd_key", "cat_id")
+    filled = fill_defaults(split, {"prd_cost": 0})
+    decoded = decode_codes(filled, "prd_line", PRODUCT_LINE)
+    cleansed = decoded.select(
+        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
         F.col("prd_end_dt").cast("date").alias("prd_end_dt"),
     )
     return stamp_load_time(cleansed, loaded_at or _now())
@@ -85,19 +77,10 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | None = Non
 def cleanse_sales(crm_sales_details: DataFrame) -> DataFrame:
     """Sales lines with real dates and repaired amounts and prices; no line is dropped.
 
-    A single projection, so it also runs unchanged on a stream of lines.
+    Only projections, so it also runs unchanged on a stream of lines.
     """
-    return crm_sales_details.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        yyyymmdd_to_date("sls_order_dt").alias("sls_order_dt"),
-        yyyymmdd_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        yyyymmdd_to_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_sales_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        repaired_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-    )
+    dated = parse_int_dates(crm_sales_details, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    return repair_sales(dated, "sls_sales", "sls_quantity", "sls_price")
 
 
 def silver_sales(crm_sales_details: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -107,21 +90,15 @@ def silver_sales(crm_sales_details: DataFrame, loaded_at: dt.datetime | None = N
 
 def silver_demographics(erp_cust_az12: DataFrame, as_of: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
     """ERP demographics: ``NAS`` prefix stripped, future birth dates cleared, gender decoded."""
-    cleansed = erp_cust_az12.select(
-        strip_prefix("cid", "NAS").alias("cid"),
-        F.when(F.col("bdate") <= F.lit(as_of), F.col("bdate")).alias("bdate"),
-        decode("gen", ERP_GENDER).alias("gen"),
-    )
-    return stamp_load_time(cleansed, loaded_at or _now())
+    conformed = conform_keys(erp_cust_az12, "cid", prefix="NAS")
+    dated = null_future_dates(conformed, "bdate", as_of)
+    return stamp_load_time(decode_codes(dated, "gen", ERP_GENDER), loaded_at or _now())
 
 
 def silver_locations(erp_loc_a101: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """ERP locations: hyphens removed from ids, countries normalised."""
-    cleansed = erp_loc_a101.select(
-        F.replace(F.col("cid"), F.lit("-"), F.lit("")).alias("cid"),
-        normalized_country("cntry").alias("cntry"),
-    )
-    return stamp_load_time(cleansed, loaded_at or _now())
+    conformed = conform_keys(erp_loc_a101, "cid", drop="-")
+    return stamp_load_time(normalize_country(conformed, "cntry"), loaded_at or _now())
 
 
 def silver_categories(erp_px_cat_g1v2: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
