@@ -2,9 +2,10 @@
 
 ``source_dir`` holds the six raw extracts (``<name>.parquet``).  The silver
 tables and the gold star are built once per session and source folder and
-reused by every job on them: both dimensions and the fact are materialised in
-the session's checkpoint folder, so surrogate keys stay fixed across jobs and
-no job repeats the joins that build the fact.  Call
+reused by every job on them: the shuffled silver tables, both dimensions and
+the fact are written once as Parquet under the session's shared folder
+(``spark.checkpoint.dir``), so surrogate keys stay fixed across jobs and no job
+repeats the joins that build the fact.  Call
 ``forget_loads`` to drop that state after the extracts change.
 
 Reports and age calculations use ``REPORT_DATE`` unless given another date.
@@ -23,7 +24,7 @@ from starmart.plans import silver as silver_plans
 from starmart.plans.silver import build_silver
 from starmart.sources.extracts import extract_path, read_extract, read_extracts, spread
 from starmart.schemas import CRM_SALES_DETAILS
-from starmart.session import new_work_dir
+from starmart.session import materialize, new_work_dir
 
 # The fixed "as of" date of the published reports and age bands.
 REPORT_DATE = dt.date(2026, 1, 1)
@@ -48,7 +49,7 @@ def load(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) ->
             # The two silver tables built with shuffles are read by several
             # checks and by the dimensions; store them once.
             for name in SHUFFLED_SILVER:
-                silver[name] = silver[name].checkpoint(eager=True)
+                silver[name] = materialize(silver[name], f"silver-{name}")
             _loads[key] = (silver, build_star(silver, materialize_fact=True))
         return _loads[key]
 

@@ -2,7 +2,7 @@
 
 A global ``row_number()`` window runs in a single task.  Instead, rows are
 range-partitioned on the full sort order, sorted within each partition and
-given their position there; the table is then materialised (checkpointed to
+given their position there; the table is then materialised (written once to
 the shared folder) so positions can never change, the rows per partition are
 counted, and each partition's offset is added to the position.  Only one
 number per partition reaches the driver.
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starmart.session import materialize
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in the low 33 bits
 _COPY_CHUNK = 1_000_000
 
@@ -58,9 +60,9 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str, chu
     """Number the rows of ``df`` 1..N in ascending ``order_by``, NULL first.
 
     Ties are ordered by the remaining columns, so only identical rows can swap
-    keys between runs.  The result is materialised with ``checkpoint`` into the
-    session's checkpoint folder (``spark.checkpoint.dir``); every later use of
-    the returned DataFrame sees the same keys.  Column ``name`` comes first.
+    keys between runs.  The numbered rows are written once to the session's
+    shared folder (``spark.checkpoint.dir``); every later use of the returned
+    DataFrame sees the same keys.  Column ``name`` comes first.
     """
     columns = df.columns
     sort_cols = list(order_by) + [c for c in columns if c not in order_by]
@@ -73,7 +75,9 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str, chu
         .withColumn("_pos", F.monotonically_increasing_id())
         .drop("_copy")
     )
-    stored = positioned.checkpoint(eager=True)
+    # Positions are stored with the rows, so keys no longer depend on how the
+    # stored copy is split into partitions when it is read.
+    stored = materialize(positioned, f"keys-{name}")
 
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     width = F.lit(8 * (len(columns) - len(text_cols) + 1))

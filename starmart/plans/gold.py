@@ -18,6 +18,7 @@ from starmart.functions.codes import NOT_AVAILABLE
 from starmart.functions.dialect import match_key
 from starmart.operators.joins import broadcast_if_small, broadcast_lookup, left_join_dimension
 from starmart.operators.keys import Keyed, assign_surrogate_keys
+from starmart.session import materialize
 
 DIM_CUSTOMERS_COLUMNS = (
     "customer_key",
@@ -185,12 +186,13 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
 def build_star(silver: dict[str, DataFrame], materialize_fact: bool = False) -> Star:
     """Number both dimensions (materialising them) and define the fact over them.
 
-    With ``materialize_fact`` the fact is also checkpointed, for a load that
-    many queries will read; otherwise it stays a plan over silver sales.
+    With ``materialize_fact`` the fact is also written once to the shared
+    folder, for a load that many queries will read; otherwise it stays a plan
+    over silver sales.
     """
     customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     if materialize_fact:
-        fact = fact.checkpoint(eager=True)
+        fact = materialize(fact, "fact-sales")
     return Star(customers, products, fact)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every starmart job relies on: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and results never depend on the zone.
@@ -48,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/starmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint`` but computes ``df`` only once,
+    and later queries get column pruning and filter pushdown on the stored
+    copy.  Each call writes a new folder; nothing earlier is touched.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -58,11 +58,13 @@ def test_fact_without_broadcast_splits_hot_keys_and_keeps_rows(spark, sf001):
     silver, star = jobs.load(spark, sf001)
     expected = star.fact_sales.collect()
     spark.conf.set("starmart.broadcast.maxBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = gold.fact_sales(silver["crm_sales_details"], star.products, star.customers)
         text = plan(shuffled)
         got = shuffled.collect()
     finally:
         spark.conf.unset("starmart.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Union" in text and "SortMergeJoin" in text
     assert same_bag(got, expected), bag_diff(got, expected)
