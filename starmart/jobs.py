@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,8 +49,9 @@ def load(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) ->
             silver = build_silver(read_extracts(spark, source_dir), as_of)
             # The two silver tables built with shuffles are read by several
             # checks and by the dimensions; store them once.
-            for name in SHUFFLED_SILVER:
-                silver[name] = materialize(silver[name], f"silver-{name}")
+            with ThreadPoolExecutor(max_workers=len(SHUFFLED_SILVER)) as pool:
+                stored = {name: pool.submit(materialize, silver[name], f"silver-{name}") for name in SHUFFLED_SILVER}
+                silver.update({name: job.result() for name, job in stored.items()})
             _loads[key] = (silver, build_star(silver, materialize_fact=True))
         return _loads[key]
 

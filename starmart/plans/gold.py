@@ -9,6 +9,7 @@ otherwise the join is shuffled and adaptive execution splits hot keys.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -190,8 +191,11 @@ def build_star(silver: dict[str, DataFrame], materialize_fact: bool = False) ->
     folder, for a load that many queries will read; otherwise it stays a plan
     over silver sales.
     """
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    # The two dimensions are independent Spark jobs; number them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers_job = pool.submit(dim_customers, silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+        products_job = pool.submit(dim_products, silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+        customers, products = customers_job.result(), products_job.result()
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     if materialize_fact:
         fact = materialize(fact, "fact-sales")
