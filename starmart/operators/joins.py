@@ -39,32 +39,73 @@ def broadcast_lookup(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) ->
     return df
 
 
-# Share of lines above which a join key is treated as hot when the dimension is shuffled.
+# Share of a side's rows above which a join key is treated as hot.
 HOT_KEY_SHARE = 0.01
+# Row count under which a side is broadcast without further measurement.
+SMALL_SIDE_ROWS = 1_000_000
 
 
-def left_join_dimension(
-    lines: DataFrame, dim: DataFrame, key: str, approx_bytes: int, hot_share: float = HOT_KEY_SHARE
+def _at_most(df: DataFrame, rows: int) -> bool:
+    return df.limit(rows + 1).count() <= rows
+
+
+def _hot_keys(df: DataFrame, key: str, share: float) -> set[str]:
+    # At most 2 / share keys pass the sketch's threshold of share / 2.
+    found = frequent_items(df.select(key), key, support=share, epsilon=share / 2)
+    return {r["value"] for r in found.collect()}
+
+
+def left_join_split_hot(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    right_bytes: int | None = None,
+    hot_share: float = HOT_KEY_SHARE,
 ) -> DataFrame:
-    """Left join of fact ``lines`` to ``dim`` on column ``key`` (present in both), every line kept.
+    """``left.join(right, key, "left")`` that no hot key can gather into one task.
+
+    A right side known to be small (``right_bytes`` under the broadcast limit,
+    or at most ``SMALL_SIDE_ROWS`` rows when its size is unknown) is simply
+    broadcast.  Otherwise the keys holding at least ``hot_share`` of either
+    side are found in one bounded pass per side (Misra-Gries summaries):
+
+    - keys hot on the left join a broadcast of their few right rows;
+    - keys hot only on the right join a broadcast of their few left rows (each
+      such left row has a match, so an inner join gives the left join's rows);
+    - all other keys are joined by shuffle.
 
-    A dimension under the broadcast limit is broadcast.  A larger one is joined
-    by shuffle, but first the keys carrying at least ``hot_share`` of the lines
-    are found in one bounded pass (Misra-Gries summaries); lines with those
-    keys join a broadcast of just the hot keys' dimension rows, so no hot key
-    is ever shuffled into a single task.  The result is the same rows either way.
+    If a hot key's other side is not small either, that part falls back to a
+    shuffled join, where adaptive execution splits the left side.  The rows
+    are the same as the plain left join in every case.
     """
-    if approx_bytes <= broadcast_limit(lines.sparkSession):
-        return lines.join(F.broadcast(dim), key, "left")
-    # At most 2 / hot_share keys can pass the sketch's threshold of hot_share / 2.
-    found = frequent_items(lines.select(key), key, support=hot_share, epsilon=hot_share / 2)
-    hot = [r["value"] for r in found.collect()]
-    if not hot:
-        return lines.join(dim, key, "left")
+    spark = left.sparkSession
+    if right_bytes is not None:
+        if right_bytes <= broadcast_limit(spark):
+            return left.join(F.broadcast(right), key, "left")
+    elif _at_most(right, SMALL_SIDE_ROWS):
+        return left.join(F.broadcast(right), key, "left")
+
+    hot_left = _hot_keys(left, key, hot_share)
+    hot_right = _hot_keys(right, key, hot_share) - hot_left
+    if not hot_left and not hot_right:
+        return left.join(right, key, "left")
     as_text = F.col(key).cast("string")
-    hot_dim = dim.filter(as_text.isin(hot))
-    if hot_dim.limit(DEFAULT_LOOKUP_MAX_ROWS + 1).count() > DEFAULT_LOOKUP_MAX_ROWS:
-        return lines.join(dim, key, "left")
-    hot_lines = lines.filter(as_text.isin(hot))
-    cold_lines = lines.filter(F.col(key).isNull() | ~as_text.isin(hot))
-    return hot_lines.join(F.broadcast(hot_dim), key, "left").unionByName(cold_lines.join(dim, key, "left"))
+    hot = sorted(hot_left | hot_right)
+    cold = ~as_text.isin(hot)
+    parts = [left.filter(F.col(key).isNull() | cold).join(right.filter(cold), key, "left")]
+    if hot_left:
+        in_left = as_text.isin(sorted(hot_left))
+        rows = right.filter(in_left)
+        rows = F.broadcast(rows) if _at_most(rows, DEFAULT_LOOKUP_MAX_ROWS) else rows
+        parts.append(left.filter(in_left).join(rows, key, "left"))
+    if hot_right:
+        in_right = as_text.isin(sorted(hot_right))
+        rows = left.filter(in_right)
+        if _at_most(rows, DEFAULT_LOOKUP_MAX_ROWS):
+            parts.append(right.filter(in_right).join(F.broadcast(rows), key, "inner"))
+        else:
+            parts.append(rows.join(right.filter(in_right), key, "left"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.codes import NOT_AVAILABLE
 from starmart.functions.dialect import match_key
-from starmart.operators.joins import broadcast_if_small, broadcast_lookup, left_join_dimension
+from starmart.operators.joins import broadcast_if_small, broadcast_lookup, left_join_split_hot
 from starmart.operators.keys import Keyed, assign_surrogate_keys
 from starmart.session import materialize
 
@@ -97,13 +97,14 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     Each customer pairs with every demographics and location row whose id
     matches its key, ignoring case and trailing spaces, so repeated ERP ids
     multiply the customer; no match gives NULLs (a NULL country, not ``n/a``).
+    A hot ERP id or customer key is split off (``left_join_split_hot``).
     """
     ci = customers.select(
         "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"
     ).withColumn("_k", match_key("cst_key"))
     ca = demographics.select(match_key("cid").alias("_k"), "bdate", "gen")
     la = locations.select(match_key("cid").alias("_k"), "cntry")
-    joined = ci.join(ca, "_k", "left").join(la, "_k", "left")
+    joined = left_join_split_hot(left_join_split_hot(ci, ca, "_k"), la, "_k")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -153,7 +154,7 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
     A line pairs with every dimension row of its natural key, so a repeated
     natural key multiplies the line; no match leaves a NULL key.  Each join
     broadcasts the dimension when it is small and otherwise splits off the
-    hot keys (``operators.joins.left_join_dimension``).
+    hot keys (``operators.joins.left_join_split_hot``).
     """
     prod = products.df.select(match_key("product_number").alias("_pk"), "product_key")
     cust = customers.df.select(F.col("customer_id").alias("_ck"), "customer_key", "country")
@@ -168,8 +169,8 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
         "sls_quantity",
         "sls_price",
     )
-    with_product = left_join_dimension(lines, prod, "_pk", products.approx_bytes)
-    joined = left_join_dimension(with_product, cust, "_ck", customers.approx_bytes)
+    with_product = left_join_split_hot(lines, prod, "_pk", products.approx_bytes)
+    joined = left_join_split_hot(with_product, cust, "_ck", customers.approx_bytes)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
