@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.operators.sketches import frequent_items
 
@@ -41,7 +42,7 @@ def broadcast_lookup(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) ->
 
 # Share of a side's rows above which a join key is treated as hot.
 HOT_KEY_SHARE = 0.01
-# Row count under which a side is broadcast without further measurement.
+# Most rows read to measure a side of unknown size for broadcasting.
 SMALL_SIDE_ROWS = 1_000_000
 
 
@@ -49,6 +50,24 @@ def _at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def measured_bytes(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> int | None:
+    """Raw size in bytes of ``df`` when it has at most ``max_rows`` rows, else None.
+
+    Reads at most ``max_rows + 1`` rows, so the measurement stays cheap for a
+    table of any size.  Text counts its UTF-8 bytes, other values 8 bytes.
+    """
+    width = F.lit(0)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, StringType):
+            width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+        else:
+            width = width + F.lit(8)
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
+    if row["n"] > max_rows:
+        return None
+    return int(row["bytes"] or 0)
+
+
 def _hot_keys(df: DataFrame, key: str, share: float) -> set[str]:
     # At most 2 / share keys pass the sketch's threshold of share / 2.
     found = frequent_items(df.select(key), key, support=share, epsilon=share / 2)
@@ -64,9 +83,9 @@ def left_join_split_hot(
 ) -> DataFrame:
     """``left.join(right, key, "left")`` that no hot key can gather into one task.
 
-    A right side known to be small (``right_bytes`` under the broadcast limit,
-    or at most ``SMALL_SIDE_ROWS`` rows when its size is unknown) is simply
-    broadcast.  Otherwise the keys holding at least ``hot_share`` of either
+    A right side known to be small (``right_bytes``, or when that is not given
+    its size measured by ``measured_bytes``, under the broadcast limit) is
+    simply broadcast.  Otherwise the keys holding at least ``hot_share`` of either
     side are found in one bounded pass per side (Misra-Gries summaries):
 
     - keys hot on the left join a broadcast of their few right rows;
@@ -78,11 +97,9 @@ def left_join_split_hot(
     shuffled join, where adaptive execution splits the left side.  The rows
     are the same as the plain left join in every case.
     """
-    spark = left.sparkSession
-    if right_bytes is not None:
-        if right_bytes <= broadcast_limit(spark):
-            return left.join(F.broadcast(right), key, "left")
-    elif _at_most(right, SMALL_SIDE_ROWS):
+    if right_bytes is None:
+        right_bytes = measured_bytes(right)
+    if right_bytes is not None and right_bytes <= broadcast_limit(left.sparkSession):
         return left.join(F.broadcast(right), key, "left")
 
     hot_left = _hot_keys(left, key, hot_share)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.operators.joins import left_join_split_hot
+from starmart.operators.joins import left_join_split_hot, measured_bytes
 from tests.helpers import bag_diff, same_bag
 
 
@@ -30,3 +30,9 @@ def test_small_right_side_is_broadcast(spark):
     rf = spark.createDataFrame([("a", "x")], "k string, rv string")
     joined = left_join_split_hot(lf, rf, "k")
     assert sorted((r.k, r.rv) for r in joined.collect()) == [("a", "x"), ("b", None)]
+
+
+def test_measured_bytes_bounds_rows_and_counts_text(spark):
+    df = spark.createDataFrame([("ab", 1), ("é", 2), (None, 3)], "s string, n long")
+    assert measured_bytes(df) == (2 + 8) + (2 + 8) + (0 + 8)
+    assert measured_bytes(df, max_rows=2) is None
