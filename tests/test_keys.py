@@ -47,3 +47,16 @@ def test_keys_do_not_change_between_uses(spark):
 def test_empty_input_gives_no_keys(spark):
     keyed = assign_surrogate_keys(spark.createDataFrame([], "a long"), ["a"], "key")
     assert keyed.rows == 0 and keyed.df.count() == 0
+
+
+def test_keys_do_not_depend_on_partition_counts(spark):
+    rows = [(i % 13, f"v{i % 4}") for i in range(400)]
+    results = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            df = spark.createDataFrame(rows, "a long, b string").repartition(int(partitions))
+            results.append(sorted(tuple(r) for r in assign_surrogate_keys(df, ["a"], "key").df.collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]

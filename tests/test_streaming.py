@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from starmart.plans.silver import cleanse_sales
 from starmart.schemas import CRM_SALES_DETAILS
 from starmart.streaming.daily_revenue import daily_revenue, read_daily_revenue, update_daily_revenue
-from starmart.streaming.ingest import ingest_available, read_ingested
+from starmart.streaming.ingest import ingest_available, read_ingested, start_sales_ingest
 from tests.helpers import bag_diff, same_bag
 
 # Made-up sales lines: the last delivery holds a line for an old day, a repeated
@@ -54,3 +56,18 @@ def test_daily_revenue_updates_old_days_and_resumes(spark, scratch):
     assert same_bag(got, want), bag_diff(got, want)
     old_day = [r for r in got if str(r.order_date) == "2023-12-31"]
     assert [(r.total_sales, r.line_count) for r in old_day] == [(14, 2)]
+
+
+def test_ingest_stopped_between_batches_resumes_exactly(spark, scratch):
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"
+    for rows in DELIVERIES:
+        _deliver(spark, source, rows)
+    running = start_sales_ingest(spark, source, table, checkpoint, max_files_per_trigger=1, available_now=False)
+    deadline = time.monotonic() + 120
+    while not running.recentProgress and time.monotonic() < deadline:
+        time.sleep(0.5)
+    running.stop()
+    ingest_available(spark, source, table, checkpoint)
+    got = read_ingested(spark, table).drop("dwh_create_date").collect()
+    want = cleanse_sales(_all_lines(spark)).collect()
+    assert same_bag(got, want), bag_diff(got, want)
