@@ -27,7 +27,7 @@ from starmart.operators.cleanse import (
     stamp_load_time,
     trim_columns,
 )
-from starmart.operators.merge import upsert_table
+from starmart.operators.merge import read_merged, upsert_table
 from starmart.operators.versioning import derive_validity
 
 SILVER_TABLES = (
@@ -128,3 +128,8 @@ def upsert_customers(spark: SparkSession, table: str, location: str, batch: Data
     records.  Re-applying a batch changes nothing.  Returns the table's rows.
     """
     return upsert_table(spark, table, location, batch, silver_customers, ["cst_id"], "cst_create_date")
+
+
+def read_upserted_customers(spark: SparkSession, table: str) -> DataFrame:
+    """The silver customer table maintained by ``upsert_customers``."""
+    return read_merged(spark, table)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from starmart.plans.silver import silver_customers, upsert_customers
+from pyspark.sql import functions as F
+
+from starmart.operators.merge import upsert_table
+from starmart.plans.silver import read_upserted_customers, silver_customers, upsert_customers
 from starmart.schemas import CRM_CUST_INFO
 from tests.helpers import bag_diff, same_bag
 
@@ -25,7 +28,7 @@ def _table(spark, scratch, order):
     table = f"upsert_test_{uuid.uuid4().hex[:8]}"
     for i in order:
         upsert_customers(spark, table, f"{scratch}/customers", spark.createDataFrame(BATCHES[i], CRM_CUST_INFO))
-    return spark.table(table)
+    return read_upserted_customers(spark, table)
 
 
 def _keyed(rows):
@@ -51,7 +54,24 @@ def test_reapplying_a_batch_changes_nothing(spark, scratch):
     table = f"upsert_test_{uuid.uuid4().hex[:8]}"
     for i in (0, 1):
         upsert_customers(spark, table, f"{scratch}/c", spark.createDataFrame(BATCHES[i], CRM_CUST_INFO))
-    before = spark.table(table).collect()
+    before = read_upserted_customers(spark, table).collect()
     upsert_customers(spark, table, f"{scratch}/c", spark.createDataFrame(BATCHES[1], CRM_CUST_INFO))
-    after = spark.table(table).collect()
+    after = read_upserted_customers(spark, table).collect()
     assert same_bag(before, after), bag_diff(before, after)
+
+
+def test_only_touched_buckets_are_rewritten(spark, scratch):
+    table = f"upsert_test_{uuid.uuid4().hex[:8]}"
+    first = spark.createDataFrame([(i, f"CU{i}", "A", "B", "S", "F", D(2020, 1, 1)) for i in range(200)], CRM_CUST_INFO)
+    upsert_table(spark, table, f"{scratch}/t", first, silver_customers, ["cst_id"], "cst_create_date", buckets=16)
+    change = spark.createDataFrame([(7, "CU7", "A", "New", "M", "F", D(2021, 1, 1))], CRM_CUST_INFO)
+    upsert_table(spark, table, f"{scratch}/t", change, silver_customers, ["cst_id"], "cst_create_date", buckets=16)
+    rows = spark.table(table).select("*", F.input_file_name().alias("file")).collect()
+    assert len(rows) == 200
+    assert {r.cst_id: r.cst_lastname for r in rows}[7] == "New"
+    version = {r._bucket: r.file.split("/version=")[1].split("/")[0] for r in rows}
+    touched = {r._bucket for r in rows if r.cst_id == 7}
+    assert len(set(version.values())) == 2
+    newest = {version[b] for b in touched}
+    assert sorted(b for b, v in version.items() if v in newest) == sorted(touched)
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == len(version)
