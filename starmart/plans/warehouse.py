@@ -151,6 +151,7 @@ def load_bronze(warehouse: Warehouse, source_dir: str, fmt: str = "parquet") ->
     """Copy the six extracts, unchanged, into the bronze layer; one audit row per table."""
     warehouse.create_layers()
     run = _Run(warehouse)
+
     def extract(name: str) -> DataFrame:
         df = read_extract(warehouse.spark, extract_path(source_dir, name, fmt), EXTRACTS[name], fmt)
         return spread(df) if name in LARGE_EXTRACTS else df
