@@ -5,7 +5,9 @@ Each table of a load is written to a new folder of its own
 is the table in the Spark catalog (database ``bronze``, ``silver`` or
 ``gold``) pointed at that folder.  A failed write therefore leaves the table
 pointing at its previous contents; the failure is recorded and the load stops
-with an error.  Reruns on the same input publish the same rows.
+with an error.  The full build publishes nothing until every layer is
+written, so a failure anywhere keeps all previous contents.  Reruns on the
+same input publish the same rows.
 
 Independent tables of a layer are written concurrently (separate Spark jobs
 sharing the cluster) and published in load order.  Every write is audited:
@@ -90,12 +92,33 @@ class Warehouse:
 @dataclass
 class _Run:
     warehouse: Warehouse
+    # Publish each layer as soon as it is written, or only once the whole run has succeeded.
+    publish_each_layer: bool = True
     run_id: str = field(default_factory=lambda: dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
     audit: list[tuple] = field(default_factory=list)
+    pending: list[tuple[str, str]] = field(default_factory=list)
 
     def _path(self, layer: str, table: str) -> str:
         return f"{self.warehouse.root}/{layer}/{table}/run={self.run_id}"
 
+    def written(self, layer: str, table: str) -> DataFrame:
+        """A table this run has written, read from its run folder (published or not)."""
+        return self.warehouse.spark.read.parquet(self._path(layer, table))
+
+    def _fail(self, layer: str, table: str, error: str) -> None:
+        # Tables written by this run but not yet published are discarded.
+        self.audit = [
+            row[:5] + ("discarded", row[6], row[7]) if (row[1], row[2]) in self.pending else row for row in self.audit
+        ]
+        self._append_audit()
+        raise LoadError(f"loading {layer}.{table} failed: {error}")
+
+    def publish_pending(self) -> None:
+        """Publish every table this run wrote and has not published yet, in load order."""
+        for layer, table in self.pending:
+            self.warehouse.publish(layer, table, self._path(layer, table))
+        self.pending = []
+
     def _store(self, layer: str, table: str, build: Callable[[], DataFrame]) -> tuple[int | None, str | None, float]:
         """Write one table to its run folder; returns (rows, error, seconds)."""
         started = time.monotonic()
@@ -119,7 +142,7 @@ class _Run:
             futures = [(table, pool.submit(self._store, layer, table, build)) for table, build in builds]
             outcomes = [(table, future.result()) for table, future in futures]
         for table, (rows, error, seconds) in outcomes:
-            if error is None:
+            if error is None and self.publish_each_layer:
                 try:
                     self.warehouse.publish(layer, table, self._path(layer, table))
                 except Exception as exc:
@@ -129,8 +152,9 @@ class _Run:
                 (self.run_id, layer, table, rows if error is None else None, round(seconds, 3), status, error, dt.datetime.now())
             )
             if error is not None:
-                self._append_audit()
-                raise LoadError(f"loading {layer}.{table} failed: {error}")
+                self._fail(layer, table, error)
+            if not self.publish_each_layer:
+                self.pending.append((layer, table))
 
     def write(self, layer: str, table: str, build: Callable[[], DataFrame]) -> None:
         """Write, publish and audit one table; raise on failure."""
@@ -147,16 +171,41 @@ class _Run:
         return df.select(*RESULT_COLUMNS)
 
 
-def load_bronze(warehouse: Warehouse, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Copy the six extracts, unchanged, into the bronze layer; one audit row per table."""
-    warehouse.create_layers()
-    run = _Run(warehouse)
-
+def _bronze_builds(warehouse: Warehouse, source_dir: str, fmt: str) -> list[tuple[str, Callable[[], DataFrame]]]:
     def extract(name: str) -> DataFrame:
         df = read_extract(warehouse.spark, extract_path(source_dir, name, fmt), EXTRACTS[name], fmt)
         return spread(df) if name in LARGE_EXTRACTS else df
 
-    run.write_all("bronze", [(name, lambda name=name: extract(name)) for name in EXTRACTS])
+    return [(name, lambda name=name: extract(name)) for name in EXTRACTS]
+
+
+def _write_silver(run: _Run, bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime | None) -> None:
+    silver = build_silver(bronze, as_of, loaded_at or dt.datetime.now().replace(microsecond=0))
+    run.write_all("silver", [(name, lambda name=name: silver[name]) for name in SILVER_TABLES])
+
+
+def _write_gold(run: _Run, silver: dict[str, DataFrame], as_of: dt.date, read: Callable[[str], DataFrame]) -> None:
+    star = build_star(silver)
+    run.write_all(
+        "gold",
+        [("dim_customers", lambda: star.dim_customers), ("dim_products", lambda: star.dim_products), ("fact_sales", lambda: star.fact_sales)],
+    )
+    fact, cust, prod = read("fact_sales"), read("dim_customers"), read("dim_products")
+    run.write_all(
+        "gold",
+        [("customer_report", lambda: customer_report(fact, cust, as_of)), ("product_report", lambda: product_report(fact, prod, as_of))],
+    )
+
+
+def load_bronze(warehouse: Warehouse, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Copy the six extracts, unchanged, into the bronze layer; one audit row per table.
+
+    Each table is published as soon as it is written; a failed table keeps its
+    previous contents and the load stops there.
+    """
+    warehouse.create_layers()
+    run = _Run(warehouse)
+    run.write_all("bronze", _bronze_builds(warehouse, source_dir, fmt))
     return run.result()
 
 
@@ -165,37 +214,36 @@ def _bronze(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def load_silver(warehouse: Warehouse, as_of: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Cleanse the bronze tables into the silver layer, all stamped with one load time."""
+    """Cleanse the published bronze tables into the silver layer, all stamped with one load time."""
     warehouse.create_layers()
-    silver = build_silver(_bronze(warehouse), as_of, loaded_at or dt.datetime.now().replace(microsecond=0))
     run = _Run(warehouse)
-    run.write_all("silver", [(name, lambda name=name: silver[name]) for name in SILVER_TABLES])
+    _write_silver(run, _bronze(warehouse), as_of, loaded_at)
     return run.result()
 
 
 def load_gold(warehouse: Warehouse, as_of: dt.date) -> DataFrame:
-    """Build the star and both reports from the silver layer and publish them."""
-    silver = {name: warehouse.table("silver", name) for name in SILVER_TABLES}
+    """Build the star and both reports from the published silver layer and publish them."""
     run = _Run(warehouse)
-    star = build_star(silver)
-    run.write_all(
-        "gold",
-        [("dim_customers", lambda: star.dim_customers), ("dim_products", lambda: star.dim_products), ("fact_sales", lambda: star.fact_sales)],
-    )
-    fact, cust, prod = (warehouse.table("gold", t) for t in ("fact_sales", "dim_customers", "dim_products"))
-    run.write_all(
-        "gold",
-        [("customer_report", lambda: customer_report(fact, cust, as_of)), ("product_report", lambda: product_report(fact, prod, as_of))],
-    )
+    silver = {name: warehouse.table("silver", name) for name in SILVER_TABLES}
+    _write_gold(run, silver, as_of, lambda table: warehouse.table("gold", table))
     return run.result()
 
 
 def build_warehouse(warehouse: Warehouse, source_dir: str, as_of: dt.date, fmt: str = "parquet") -> DataFrame:
-    """Run the whole load: bronze, then silver, then gold; one audit row per object written."""
-    bronze = load_bronze(warehouse, source_dir, fmt)
-    silver = load_silver(warehouse, as_of)
-    gold = load_gold(warehouse, as_of)
-    return bronze.unionByName(silver).unionByName(gold)
+    """Run the whole load: bronze, then silver, then gold; one audit row per object written.
+
+    Each layer reads the tables this run has just written, and nothing is
+    published until all of them are written: if any step fails, every table
+    keeps its previous contents and the load stops with an error.
+    """
+    warehouse.create_layers()
+    run = _Run(warehouse, publish_each_layer=False)
+    run.write_all("bronze", _bronze_builds(warehouse, source_dir, fmt))
+    _write_silver(run, {name: run.written("bronze", name) for name in EXTRACTS}, as_of, None)
+    silver = {name: run.written("silver", name) for name in SILVER_TABLES}
+    _write_gold(run, silver, as_of, lambda table: run.written("gold", table))
+    run.publish_pending()
+    return run.result()
 
 
 def load_audit(warehouse: Warehouse) -> DataFrame:

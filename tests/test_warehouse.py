@@ -50,7 +50,7 @@ def test_build_is_complete_and_idempotent(spark, sf0001, scratch):
     assert inventory == {k: v[0] for k, v in first.items()}
     audit = warehouse.load_audit(wh)
     assert audit.count() == 34 and audit.filter("seconds is null").count() == 0
-    assert audit.select("run_id").distinct().count() == 6
+    assert audit.select("run_id").distinct().count() == 2
 
 
 def test_failed_table_keeps_previous_contents(spark, sf0001, scratch):
@@ -88,3 +88,25 @@ def test_failure_in_the_middle_stops_publishing_there(spark, sf0001, scratch):
     after = {name: wh.table("bronze", name).count() for name in EXTRACTS}
     assert after["crm_cust_info"] == 10
     assert {k: v for k, v in after.items() if k != "crm_cust_info"} == {k: v for k, v in before.items() if k != "crm_cust_info"}
+
+
+def test_failed_build_keeps_every_table(spark, sf0001, scratch):
+    wh = _warehouse(spark, scratch)
+    warehouse.build_warehouse(wh, sf0001, AS_OF)
+    before = {(r.table_schema, r.table_name): r.row_count for r in warehouse.table_inventory(wh).collect()}
+    # A made-up delivery whose customer master is cut to ten rows and whose
+    # category lookup lost a column, so the bronze load fails after customers.
+    broken = f"{scratch}/broken-build"
+    for name, schema in EXTRACTS.items():
+        df = read_extract(spark, extract_path(sf0001, name), schema)
+        if name == "crm_cust_info":
+            df = df.limit(10)
+        if name == "erp_px_cat_g1v2":
+            df = df.select("id", "cat")
+        df.write.parquet(extract_path(broken, name))
+    with pytest.raises(warehouse.LoadError, match="erp_px_cat_g1v2"):
+        warehouse.build_warehouse(wh, broken, AS_OF)
+    after = {(r.table_schema, r.table_name): r.row_count for r in warehouse.table_inventory(wh).collect()}
+    assert after == before
+    statuses = {r.status for r in warehouse.load_audit(wh).filter("status != 'ok'").collect()}
+    assert statuses == {"failed", "discarded"}
