@@ -5,10 +5,11 @@ tables and the gold star are built once per session and source folder and
 reused by every job on them: the shuffled silver tables, both dimensions and
 the fact are written once as Parquet under the session's shared folder
 (``spark.checkpoint.dir``), so surrogate keys stay fixed across jobs and no job
-repeats the joins that build the fact.  Call
-``forget_loads`` to drop that state after the extracts change.
+repeats the joins that build the fact.  Call ``forget_loads`` to drop that
+state after the extracts change.
 
-Reports and age calculations use ``REPORT_DATE`` unless given another date.
+Reports, ages and future-date cleansing use ``REPORT_DATE``; the library
+functions in ``starmart.plans`` take the date as a parameter.
 """
 
 from __future__ import annotations

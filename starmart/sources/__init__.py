@@ -5,7 +5,8 @@ from starmart.sources.extracts import (
     extract_path,
     read_extract,
     read_extracts,
+    spread,
     write_csv_extract,
 )
 
-__all__ = ["bind_by_position", "extract_path", "read_extract", "read_extracts", "write_csv_extract"]
+__all__ = ["bind_by_position", "extract_path", "read_extract", "read_extracts", "spread", "write_csv_extract"]
