@@ -1,8 +1,8 @@
 """Cheap estimates with stated error bounds, for dashboards over very large fact tables.
 
-Each runs as a single aggregation whose per-task state is a fixed-size sketch
-(HyperLogLog++, a quantile summary, Misra-Gries counters), so cost and memory
-do not grow with the number of distinct values.
+Each ends in an aggregation whose per-task state is a fixed-size sketch
+(HyperLogLog++, a quantile summary, Misra-Gries counters), so its memory does
+not grow with the number of distinct values, and only sketches are shuffled.
 """
 
 from __future__ import annotations
