@@ -32,29 +32,30 @@ def broadcast_if_small(df: DataFrame, approx_bytes: int) -> DataFrame:
 def broadcast_lookup(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) -> DataFrame:
     """Broadcast a lookup table after proving it has at most ``max_rows`` rows.
 
-    The proof is a count of at most ``max_rows + 1`` rows, so it stays cheap
-    whatever the table's size; a larger table is joined by shuffle instead.
+    The proof is a distributed count (combined per task), so no task ever
+    receives the table's rows; a larger table is joined by shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
 # Share of a side's rows above which a join key is treated as hot.
 HOT_KEY_SHARE = 0.01
-# Most rows read to measure a side of unknown size for broadcasting.
+# Most rows a side of unknown size may have to be broadcast after measuring it.
 SMALL_SIDE_ROWS = 1_000_000
 
 
 def _at_most(df: DataFrame, rows: int) -> bool:
-    return df.limit(rows + 1).count() <= rows
+    # A distributed count: ``limit(n).count()`` would funnel rows into one task.
+    return df.count() <= rows
 
 
 def measured_bytes(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> int | None:
     """Raw size in bytes of ``df`` when it has at most ``max_rows`` rows, else None.
 
-    Reads at most ``max_rows + 1`` rows, so the measurement stays cheap for a
-    table of any size.  Text counts its UTF-8 bytes, other values 8 bytes.
+    One distributed aggregation (combined per task) counts the rows and their
+    bytes; text counts its UTF-8 bytes, other values 8 bytes.
     """
     width = F.lit(0)
     for field in df.schema.fields:
@@ -62,7 +63,7 @@ def measured_bytes(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> int | None
             width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
         else:
             width = width + F.lit(8)
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
     if row["n"] > max_rows:
         return None
     return int(row["bytes"] or 0)
