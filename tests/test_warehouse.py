@@ -110,3 +110,14 @@ def test_failed_build_keeps_every_table(spark, sf0001, scratch):
     assert after == before
     statuses = {r.status for r in warehouse.load_audit(wh).filter("status != 'ok'").collect()}
     assert statuses == {"failed", "discarded"}
+
+
+def test_build_from_csv_extracts_writes_the_same_rows(spark, sf0001, scratch):
+    folder = f"{scratch}/csv-extracts"
+    _csv_sources(spark, sf0001, folder)
+    from_parquet = {(r.layer, r.table_name): r.rows_written for r in warehouse.build_warehouse(_warehouse(spark, scratch), sf0001, AS_OF).collect()}
+    from_csv = {
+        (r.layer, r.table_name): r.rows_written
+        for r in warehouse.build_warehouse(_warehouse(spark, f"{scratch}/c"), folder, AS_OF, fmt="csv").collect()
+    }
+    assert from_csv == from_parquet
