@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.silver import cleanse_sales
 from starmart.schemas import CRM_SALES_DETAILS
+from starmart.sources.extracts import write_csv_extract
 from starmart.streaming.daily_revenue import daily_revenue, read_daily_revenue, update_daily_revenue
 from starmart.streaming.ingest import ingest_available, read_ingested, start_sales_ingest
 from tests.helpers import bag_diff, same_bag
@@ -71,3 +72,14 @@ def test_ingest_stopped_between_batches_resumes_exactly(spark, scratch):
     got = read_ingested(spark, table).drop("dwh_create_date").collect()
     want = cleanse_sales(_all_lines(spark)).collect()
     assert same_bag(got, want), bag_diff(got, want)
+
+
+def test_ingest_reads_csv_deliveries(spark, scratch):
+    table, checkpoint = f"{scratch}/table", f"{scratch}/cp"
+    for i, rows in enumerate(DELIVERIES):
+        write_csv_extract(spark.createDataFrame(rows, CRM_SALES_DETAILS).coalesce(1), f"{scratch}/in/delivery{i}")
+    query = start_sales_ingest(spark, f"{scratch}/in/*/part-*.csv", table, checkpoint, fmt="csv")
+    query.awaitTermination()
+    got = read_ingested(spark, table).drop("dwh_create_date").collect()
+    want = cleanse_sales(_all_lines(spark)).collect()
+    assert same_bag(got, want), bag_diff(got, want)
