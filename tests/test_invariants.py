@@ -57,3 +57,11 @@ def test_fact_has_one_row_per_line_when_natural_keys_are_unique(spark):
         ("SO1", False, False), ("SO1", False, False), ("SO2", True, True)
     ]
     assert sorted(r.customer_key for r in star.dim_customers.collect()) == [1, 2]
+
+
+def test_quality_summary_counts_every_check(spark, sf001):
+    summary = {r.check_name: (r.violations, r.passed) for r in jobs.quality_summary(spark, sf001).collect()}
+    assert len(summary) == 10
+    for name, (violations, passed) in summary.items():
+        assert getattr(jobs, name)(spark, sf001).count() == violations
+        assert passed == (violations == 0)
