@@ -49,6 +49,14 @@ class PieceModel:
             for char in piece:
                 self.symbols.setdefault(char, len(proto.pieces) + len(self.symbols))
         self.pieces = len(proto.pieces)
+        # The symbol of every character, by code point.
+        self.characters = np.full(0x110000, -1, np.int64)
+        for symbol, i in self.symbols.items():
+            if len(symbol) == 1:
+                self.characters[ord(symbol)] = i
+        self.widths = [0] * self.pieces
+        for piece, i in normal.items():
+            self.widths[i] = len(piece)
         self.joins: dict[tuple[int, int], tuple[float, int]] = {}
         for piece, i in normal.items():
             for cut in range(1, len(piece)):
@@ -83,15 +91,6 @@ class PieceModel:
                 at += 1
         return np.array(ids, "<i4").tobytes()
 
-    @property
-    def widths(self) -> list[int]:
-        if not hasattr(self, "_widths"):
-            self._widths = [0] * self.pieces
-            for piece, i in self.symbols.items():
-                if i < self.pieces:
-                    self._widths[i] = len(piece)
-        return self._widths
-
     def _join_long(self, symbols: list[int]) -> list[int]:
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
@@ -128,8 +127,9 @@ class PieceModel:
             else:
                 by_width[len(text)].append(k)
         for width, rows in by_width.items():
-            symbols = [self.symbols.get(c, -1) for k in rows for c in stretches[k]]
-            waiting[width].append((np.array(rows), np.array(symbols, np.int64).reshape(-1, width)))
+            points = "".join([stretches[k] for k in rows]).encode("utf-32-le", "surrogatepass")
+            symbols = self.characters[np.frombuffer(points, "<u4")]
+            waiting[width].append((np.array(rows), symbols.reshape(-1, width)))
         for width in range(max(by_width, default=0), 0, -1):
             if width not in waiting:
                 continue
@@ -151,8 +151,12 @@ class PieceModel:
                     keep = np.arange(width)[None, :] != best[:, None] + 1
                     waiting[width - 1].append((rows[joins], smaller[keep].reshape(-1, width - 1)))
                     rows, matrix = rows[~joins], matrix[~joins]
-            for k, symbols in zip(rows.tolist(), matrix.tolist(), strict=True):
-                out[k] = self._final(symbols, stretches[k])
+            plain = ((matrix >= 0) & (matrix < self.pieces)).all(axis=1)
+            ids = matrix.astype("<i4").tobytes()
+            for line, k in enumerate(rows.tolist()):
+                out[k] = ids[4 * width * line : 4 * width * (line + 1)]
+            for line in np.flatnonzero(~plain).tolist():
+                out[rows[line]] = self._final(matrix[line].tolist(), stretches[rows[line]])
         return out
 
     def decode(self, ids: list[int]) -> str:
