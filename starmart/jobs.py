@@ -24,8 +24,8 @@ from starmart.plans import checks, estimates, explore, models, reports, trends,
 from starmart.plans.gold import Star, build_star
 from starmart.plans import silver as silver_plans
 from starmart.plans.silver import build_silver
-from starmart.sources.extracts import extract_path, read_extract, read_extracts, spread
-from starmart.schemas import CRM_SALES_DETAILS
+from starmart.sources.extracts import extract_path, read_extract, read_extracts
+from starmart.schemas import CRM_SALES_DETAILS, EXTRACTS
 from starmart.session import materialize, new_work_dir
 
 # The fixed "as of" date of the published reports and age bands.
@@ -39,11 +39,15 @@ _loads: dict[tuple, tuple[dict[str, DataFrame], Star]] = {}
 
 
 def _load_key(spark: SparkSession, source_dir: str, as_of: dt.date) -> tuple:
-    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+    """What identifies a load: the session, the date, and the extract files with their size and time."""
+    paths = [extract_path(source_dir, name) for name in EXTRACTS]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    files = listing.select("path", "length", "modificationTime").collect()
+    return (spark.sparkContext.applicationId, as_of, frozenset(tuple(f) for f in files))
 
 
 def load(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> tuple[dict[str, DataFrame], Star]:
-    """Silver tables and the gold star of ``source_dir``, built once per session."""
+    """Silver tables and the gold star of ``source_dir``, built once per session and state of the files."""
     key = _load_key(spark, source_dir, as_of)
     with _lock:
         if key not in _loads:
@@ -72,7 +76,7 @@ def _star(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) ->
 
 
 def _raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_extract(spark, extract_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS))
+    return read_extract(spark, extract_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
 
 
 # Exploration.
@@ -423,7 +427,10 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _new_warehouse(spark: SparkSession) -> warehouse.Warehouse:
-    return warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    """A warehouse with databases of its own, so that jobs never move published tables."""
+    root = new_work_dir(spark, "warehouse")
+    run = root.rpartition("-")[2]
+    return warehouse.Warehouse(spark, root, {layer: f"{layer}_{run}" for layer in warehouse.LAYERS})
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

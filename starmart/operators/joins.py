@@ -11,8 +11,6 @@ from starmart.operators.sketches import frequent_items
 # Largest table, in bytes of raw column data, that starmart broadcasts to every
 # executor.  Override with the session setting ``starmart.broadcast.maxBytes``.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# Largest row count accepted for a lookup table that is broadcast after a bounded count.
-DEFAULT_LOOKUP_MAX_ROWS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,33 +27,20 @@ def broadcast_if_small(df: DataFrame, approx_bytes: int) -> DataFrame:
     return F.broadcast(df) if approx_bytes <= broadcast_limit(df.sparkSession) else df
 
 
-def broadcast_lookup(df: DataFrame, max_rows: int = DEFAULT_LOOKUP_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup table after proving it has at most ``max_rows`` rows.
-
-    The proof is a distributed count (combined per task), so no task ever
-    receives the table's rows; a larger table is joined by shuffle instead.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def broadcast_lookup(df: DataFrame) -> DataFrame:
+    """Broadcast a lookup table whose measured size is under the limit; else it is joined by shuffle."""
+    return broadcast_if_small(df, measured_bytes(df))
 
 
 # Share of a side's rows above which a join key is treated as hot.
 HOT_KEY_SHARE = 0.01
-# Most rows a side of unknown size may have to be broadcast after measuring it.
-SMALL_SIDE_ROWS = 1_000_000
-
-
-def _at_most(df: DataFrame, rows: int) -> bool:
-    # A distributed count: ``limit(n).count()`` would funnel rows into one task.
-    return df.count() <= rows
 
 
-def measured_bytes(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> int | None:
-    """Raw size in bytes of ``df`` when it has at most ``max_rows`` rows, else None.
+def measured_bytes(df: DataFrame) -> int:
+    """Raw size of ``df`` in bytes.
 
-    One distributed aggregation (combined per task) counts the rows and their
-    bytes; text counts its UTF-8 bytes, other values 8 bytes.
+    One distributed aggregation (combined per task) adds up the rows' bytes;
+    text counts its UTF-8 bytes, other values 8 bytes.
     """
     width = F.lit(0)
     for field in df.schema.fields:
@@ -63,10 +48,7 @@ def measured_bytes(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> int | None
             width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
         else:
             width = width + F.lit(8)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
-    if row["n"] > max_rows:
-        return None
-    return int(row["bytes"] or 0)
+    return int(df.agg(F.sum(width).alias("bytes")).first()["bytes"] or 0)
 
 
 def _hot_keys(df: DataFrame, key: str, share: float) -> set[str]:
@@ -92,6 +74,7 @@ def left_join_split_hot(
     - keys hot on the left join a broadcast of their few right rows;
     - keys hot only on the right join a broadcast of their few left rows (each
       such left row has a match, so an inner join gives the left join's rows);
+    - rows without a key match nothing and skip the shuffle;
     - all other keys are joined by shuffle.
 
     If a hot key's other side is not small either, that part falls back to a
@@ -100,26 +83,26 @@ def left_join_split_hot(
     """
     if right_bytes is None:
         right_bytes = measured_bytes(right)
-    if right_bytes is not None and right_bytes <= broadcast_limit(left.sparkSession):
+    if right_bytes <= broadcast_limit(left.sparkSession):
         return left.join(F.broadcast(right), key, "left")
 
     hot_left = _hot_keys(left, key, hot_share)
     hot_right = _hot_keys(right, key, hot_share) - hot_left
-    if not hot_left and not hot_right:
-        return left.join(right, key, "left")
     as_text = F.col(key).cast("string")
     hot = sorted(hot_left | hot_right)
-    cold = ~as_text.isin(hot)
-    parts = [left.filter(F.col(key).isNull() | cold).join(right.filter(cold), key, "left")]
+    cold = ~as_text.isin(hot) if hot else F.col(key).isNotNull()
+    parts = [left.filter(cold).join(right.filter(cold), key, "left")]
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    parts.append(left.filter(F.col(key).isNull()).select("*", *others))
     if hot_left:
         in_left = as_text.isin(sorted(hot_left))
         rows = right.filter(in_left)
-        rows = F.broadcast(rows) if _at_most(rows, DEFAULT_LOOKUP_MAX_ROWS) else rows
+        rows = broadcast_if_small(rows, measured_bytes(rows))
         parts.append(left.filter(in_left).join(rows, key, "left"))
     if hot_right:
         in_right = as_text.isin(sorted(hot_right))
         rows = left.filter(in_right)
-        if _at_most(rows, DEFAULT_LOOKUP_MAX_ROWS):
+        if measured_bytes(rows) <= broadcast_limit(left.sparkSession):
             parts.append(right.filter(in_right).join(F.broadcast(rows), key, "inner"))
         else:
             parts.append(rows.join(right.filter(in_right), key, "left"))

@@ -60,15 +60,16 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | None = Non
     """Product versions with category id, product number, default cost, decoded line and validity.
 
     The end date ignores the raw end: it is the day before the next version of
-    the same full raw key starts.  The key is split after that.
+    the same full raw key starts.  Versions that start on one day are ordered by
+    their time of day.  The key is split after that.
     """
-    dated = crm_prd_info.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
-    versioned = derive_validity(dated, key="prd_key", start="prd_start_dt", end="prd_end_dt")
+    versioned = derive_validity(crm_prd_info, key="prd_key", start="prd_start_dt", end="prd_end_dt")
     split = split_product_key(versioned, "prd_key", "cat_id")
     filled = fill_defaults(split, {"prd_cost": 0})
     decoded = decode_codes(filled, "prd_line", PRODUCT_LINE)
     cleansed = decoded.select(
-        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
+        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("prd_end_dt").cast("date").alias("prd_end_dt"),
     )
     return stamp_load_time(cleansed, loaded_at or _now())

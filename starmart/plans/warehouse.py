@@ -6,8 +6,9 @@ is the table in the Spark catalog (database ``bronze``, ``silver`` or
 ``gold``) pointed at that folder.  A failed write therefore leaves the table
 pointing at its previous contents; the failure is recorded and the load stops
 with an error.  The full build publishes nothing until every layer is
-written, so a failure anywhere keeps all previous contents.  Reruns on the
-same input publish the same rows.
+written, and points all tables back if one of them cannot be published, so a
+failure anywhere keeps all previous contents.  Reruns on the same input publish
+the same rows.
 
 Independent tables of a layer are written concurrently (separate Spark jobs
 sharing the cluster) and published in load order.  Every write is audited:
@@ -25,6 +26,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from starmart.plans.gold import build_star
 from starmart.plans.reports import customer_report, product_report
 from starmart.plans.silver import SILVER_TABLES, build_silver
 from starmart.schemas import EXTRACTS
-from starmart.sources.extracts import LARGE_EXTRACTS, extract_path, read_extract, spread
+from starmart.sources.extracts import extract_path, read_extract
 
 LAYERS = ("bronze", "silver", "gold")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "customer_report", "product_report")
@@ -58,6 +60,9 @@ class LoadError(RuntimeError):
     """A table of a load could not be written; earlier contents are kept."""
 
 
+T = TypeVar("T")
+
+
 @dataclass
 class Warehouse:
     """Where a warehouse lives: a root folder and the catalog database of each layer."""
@@ -79,6 +84,21 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.databases[layer]} LOCATION '{self.root}/{layer}'"
             )
 
+    def location(self, layer: str, table: str) -> str | None:
+        """Where the published table lies, or None if there is none."""
+        name = self.table_name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        return details.filter("col_name = 'Location'").first()["data_type"]
+
+    def restore(self, layer: str, table: str, path: str | None) -> None:
+        """Point a table back at ``path``, or take it out of the catalog if it had none."""
+        if path is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(layer, table)}")
+        else:
+            self.publish(layer, table, path)
+
     def publish(self, layer: str, table: str, path: str) -> None:
         """Point the catalog table at ``path`` (created on first use)."""
         name = self.table_name(layer, table)
@@ -105,18 +125,47 @@ class _Run:
         """A table this run has written, read from its run folder (published or not)."""
         return self.warehouse.spark.read.parquet(self._path(layer, table))
 
+    def record(self, layer: str, table: str, rows: int | None, seconds: float, error: str | None) -> None:
+        status = "ok" if error is None else "failed"
+        self.audit.append((self.run_id, layer, table, rows, round(seconds, 3), status, error, dt.datetime.now()))
+
     def _fail(self, layer: str, table: str, error: str) -> None:
-        # Tables written by this run but not yet published are discarded.
+        # Tables written by this run but not published are discarded.
         self.audit = [
-            row[:5] + ("discarded", row[6], row[7]) if (row[1], row[2]) in self.pending else row for row in self.audit
+            row[:5] + ("discarded", *row[6:]) if row[5] == "ok" and (row[1], row[2]) in self.pending else row
+            for row in self.audit
         ]
         self._append_audit()
         raise LoadError(f"loading {layer}.{table} failed: {error}")
 
+    def step(self, layer: str, table: str, build: Callable[[], T]) -> T:
+        """The result of ``build``; a failure is audited under the table's name and ends the run."""
+        started = time.monotonic()
+        try:
+            return build()
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+            self.record(layer, table, None, time.monotonic() - started, error)
+            self._fail(layer, table, error)
+
     def publish_pending(self) -> None:
-        """Publish every table this run wrote and has not published yet, in load order."""
+        """Publish every table this run wrote, in load order, or none of them.
+
+        If one cannot be published, those before it are pointed back at what they
+        held, and the failure is audited.
+        """
+        before: list[tuple[str, str, str | None]] = []
         for layer, table in self.pending:
-            self.warehouse.publish(layer, table, self._path(layer, table))
+            started = time.monotonic()
+            try:
+                before.append((layer, table, self.warehouse.location(layer, table)))
+                self.warehouse.publish(layer, table, self._path(layer, table))
+            except Exception as exc:
+                for earlier in reversed(before):
+                    self.warehouse.restore(*earlier)
+                error = f"{type(exc).__name__}: {exc}"
+                self.record(layer, table, None, time.monotonic() - started, error)
+                self._fail(layer, table, error)
         self.pending = []
 
     def _store(self, layer: str, table: str, build: Callable[[], DataFrame]) -> tuple[int | None, str | None, float]:
@@ -128,33 +177,37 @@ class _Run:
             observed.write.mode("overwrite").parquet(self._path(layer, table))
             return int(observation.get["rows"]), None, time.monotonic() - started
         except Exception as exc:
-            return None, f"{type(exc).__name__}: {exc}"[:2000], time.monotonic() - started
+            return None, f"{type(exc).__name__}: {exc}", time.monotonic() - started
 
     def write_all(self, layer: str, builds: list[tuple[str, Callable[[], DataFrame]]]) -> None:
         """Write independent tables concurrently, then publish them in order.
 
         Publishing stops at the first failure: that table and every later one
         keep their previous contents, exactly as a one-by-one load that stops
-        at the failure would leave them.  Folders written for unpublished
-        tables are never referenced.
+        at the failure would leave them.  Every table gets an audit row.
+        Folders written for unpublished tables are never referenced.
         """
         with ThreadPoolExecutor(max_workers=max(1, len(builds))) as pool:
             futures = [(table, pool.submit(self._store, layer, table, build)) for table, build in builds]
             outcomes = [(table, future.result()) for table, future in futures]
+        failed: tuple[str, str] | None = None
         for table, (rows, error, seconds) in outcomes:
-            if error is None and self.publish_each_layer:
+            if error is None and not failed and self.publish_each_layer:
                 try:
                     self.warehouse.publish(layer, table, self._path(layer, table))
                 except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"[:2000]
-            status = "ok" if error is None else "failed"
-            self.audit.append(
-                (self.run_id, layer, table, rows if error is None else None, round(seconds, 3), status, error, dt.datetime.now())
-            )
+                    error = f"{type(exc).__name__}: {exc}"
+            if failed:
+                # An earlier table failed: this one keeps its previous contents, whatever it wrote.
+                self.record(layer, table, None, seconds, error or f"not published: {failed[0]} failed")
+                continue
+            self.record(layer, table, rows if error is None else None, seconds, error)
             if error is not None:
-                self._fail(layer, table, error)
-            if not self.publish_each_layer:
+                failed = (table, error)
+            elif not self.publish_each_layer:
                 self.pending.append((layer, table))
+        if failed:
+            self._fail(layer, *failed)
 
     def write(self, layer: str, table: str, build: Callable[[], DataFrame]) -> None:
         """Write, publish and audit one table; raise on failure."""
@@ -173,8 +226,7 @@ class _Run:
 
 def _bronze_builds(warehouse: Warehouse, source_dir: str, fmt: str) -> list[tuple[str, Callable[[], DataFrame]]]:
     def extract(name: str) -> DataFrame:
-        df = read_extract(warehouse.spark, extract_path(source_dir, name, fmt), EXTRACTS[name], fmt)
-        return spread(df) if name in LARGE_EXTRACTS else df
+        return read_extract(warehouse.spark, extract_path(source_dir, name, fmt), EXTRACTS[name], fmt)
 
     return [(name, lambda name=name: extract(name)) for name in EXTRACTS]
 
@@ -185,7 +237,7 @@ def _write_silver(run: _Run, bronze: dict[str, DataFrame], as_of: dt.date, loade
 
 
 def _write_gold(run: _Run, silver: dict[str, DataFrame], as_of: dt.date, read: Callable[[str], DataFrame]) -> None:
-    star = build_star(silver)
+    star = run.step("gold", "dim_customers, dim_products", lambda: build_star(silver))
     run.write_all(
         "gold",
         [("dim_customers", lambda: star.dim_customers), ("dim_products", lambda: star.dim_products), ("fact_sales", lambda: star.fact_sales)],

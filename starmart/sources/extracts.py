@@ -63,39 +63,11 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str =
     raise ValueError(f"unknown extract format {fmt!r}; expected one of {FORMATS}")
 
 
-# Extracts that grow with the business and feed the fact; see ``spread``.
-LARGE_EXTRACTS = ("crm_sales_details",)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` partitions (default: the cluster's cores).
-
-    A large extract delivered as one file with one row group scans in a single
-    task, and every narrow step after it would run there too.  When the scan
-    already has enough partitions, as with a normal multi-file delivery, the
-    DataFrame is returned unchanged and no shuffle is added.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    # Hashing a row number (deterministic for a file scan) balances the rows
-    # without the full sort that round-robin needs to stay retry-safe.
-    row = "_spread_row"
-    return df.withColumn(row, F.monotonically_increasing_id()).repartition(wanted, row).drop(row)
-
-
-def read_extracts(
-    spark: SparkSession, source_dir: str, fmt: str = "parquet", large: tuple[str, ...] = LARGE_EXTRACTS
-) -> dict[str, DataFrame]:
-    """All six extracts of ``source_dir`` as typed DataFrames, by extract name.
-
-    The ``large`` extracts are spread over the cluster's cores (see ``spread``).
-    """
-    out = {}
-    for name, schema in EXTRACTS.items():
-        df = read_extract(spark, extract_path(source_dir, name, fmt), schema, fmt)
-        out[name] = spread(df) if name in large else df
-    return out
+def read_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """All six extracts of ``source_dir`` as typed DataFrames, by extract name."""
+    return {
+        name: read_extract(spark, extract_path(source_dir, name, fmt), schema, fmt) for name, schema in EXTRACTS.items()
+    }
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

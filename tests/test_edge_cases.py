@@ -149,3 +149,13 @@ def test_repeated_erp_ids_give_two_dimension_rows(spark):
     dim = dim_customers(customers, demographics, locations).df.collect()
     assert sorted(r.customer_key for r in dim) == [1, 2]
     assert sorted(r.birth_date for r in dim) == [D(1990, 1, 1), D(1991, 1, 1)]
+
+
+def test_versions_of_one_day_are_ordered_by_time(spark):
+    def version(key, hour):
+        return (key, "AB-CD-X", "n", 1, "M", dt.datetime(2020, 1, 5, hour), None)
+
+    schema = "prd_id long, prd_key string, prd_nm string, prd_cost long, prd_line string, prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz"
+    got = silver_products(spark.createDataFrame([version(9, 8), version(1, 17)], schema)).collect()
+    assert {r.prd_id: r.prd_end_dt for r in got} == {9: D(2020, 1, 4), 1: None}
+    assert {r.prd_start_dt for r in got} == {D(2020, 1, 5)}

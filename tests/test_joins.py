@@ -32,7 +32,7 @@ def test_small_right_side_is_broadcast(spark):
     assert sorted((r.k, r.rv) for r in joined.collect()) == [("a", "x"), ("b", None)]
 
 
-def test_measured_bytes_bounds_rows_and_counts_text(spark):
+def test_measured_bytes_counts_text(spark):
     df = spark.createDataFrame([("ab", 1), ("é", 2), (None, 3)], "s string, n long")
     assert measured_bytes(df) == (2 + 8) + (2 + 8) + (0 + 8)
-    assert measured_bytes(df, max_rows=2) is None
+    assert measured_bytes(df.limit(0)) == 0

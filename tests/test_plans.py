@@ -8,7 +8,6 @@ import re
 
 from starmart import jobs
 from starmart.plans import gold
-from starmart.sources.extracts import spread
 from tests.helpers import bag_diff, same_bag
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -71,10 +70,6 @@ def test_fact_without_broadcast_splits_hot_keys_and_keeps_rows(spark, sf001):
     assert same_bag(got, expected), bag_diff(got, expected)
 
 
-def test_spread_adds_a_shuffle_only_when_needed(spark):
-    wide = spark.range(0, 1000, numPartitions=16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow, 8)
-    assert spread_out.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+def test_order_date_range_does_not_shuffle_lines(spark, sf0001):
+    text = plan(jobs.order_date_range(spark, sf0001))
+    assert "RoundRobinPartitioning" not in text

@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 
+from starmart import jobs
 from starmart.plans import warehouse
 from starmart.schemas import EXTRACTS
 from starmart.sources.extracts import extract_path, read_extract, write_csv_extract
@@ -61,7 +62,7 @@ def test_failed_table_keeps_previous_contents(spark, sf0001, scratch):
         warehouse.load_bronze(wh, f"{scratch}/no-such-folder")
     assert wh.table("bronze", "crm_cust_info").count() == before
     failed = spark.read.parquet(f"{wh.root}/_audit").filter("status = 'failed'").collect()
-    assert len(failed) == 1 and failed[0].error
+    assert {r.table_name for r in failed} == set(EXTRACTS) and all(r.error for r in failed)
 
 
 def test_column_profile_measures_text_forms(spark):
@@ -121,3 +122,58 @@ def test_build_from_csv_extracts_writes_the_same_rows(spark, sf0001, scratch):
         for r in warehouse.build_warehouse(_warehouse(spark, f"{scratch}/c"), folder, AS_OF, fmt="csv").collect()
     }
     assert from_csv == from_parquet
+
+
+def _locations(wh) -> dict[tuple[str, str], str | None]:
+    tables = [("bronze", n) for n in EXTRACTS] + [("gold", n) for n in warehouse.GOLD_TABLES]
+    return {table: wh.location(*table) for table in tables}
+
+
+def test_failed_publish_restores_every_table(spark, sf0001, scratch, monkeypatch):
+    wh = _warehouse(spark, scratch)
+    warehouse.build_warehouse(wh, sf0001, AS_OF)
+    before = _locations(wh)
+    publish = warehouse.Warehouse.publish
+
+    def fails_for_the_new_fact(self, layer, table, path):
+        if table == "fact_sales" and path != before["gold", "fact_sales"]:
+            raise OSError("x" * 3000)
+        publish(self, layer, table, path)
+
+    monkeypatch.setattr(warehouse.Warehouse, "publish", fails_for_the_new_fact)
+    with pytest.raises(warehouse.LoadError, match="fact_sales"):
+        warehouse.build_warehouse(wh, sf0001, AS_OF)
+    assert _locations(wh) == before
+    failed = warehouse.load_audit(wh).filter("status = 'failed'").collect()
+    assert [r.table_name for r in failed] == ["fact_sales"] and "x" * 3000 in failed[0].error
+
+
+def test_failed_numbering_is_audited(spark, sf0001, scratch, monkeypatch):
+    wh = _warehouse(spark, scratch)
+
+    def fails(silver):
+        raise ValueError("no keys")
+
+    monkeypatch.setattr(warehouse, "build_star", fails)
+    with pytest.raises(warehouse.LoadError, match="no keys"):
+        warehouse.build_warehouse(wh, sf0001, AS_OF)
+    statuses = [r.status for r in warehouse.load_audit(wh).collect()]
+    assert statuses.count("failed") == 1 and statuses.count("discarded") == 12
+    assert set(_locations(wh).values()) == {None}
+
+
+def test_jobs_leave_published_tables_and_see_new_extracts(spark, sf0001, scratch):
+    wh = _warehouse(spark, scratch)
+    warehouse.load_bronze(wh, sf0001)
+    before = wh.location("bronze", "crm_sales_details")
+    own = f"{scratch}/own"
+    for name, schema in EXTRACTS.items():
+        read_extract(spark, extract_path(sf0001, name), schema).write.parquet(extract_path(own, name))
+    first = jobs.order_count(spark, own).first()[0]
+    jobs.load_bronze(spark, own)
+    assert wh.location("bronze", "crm_sales_details") == before
+    # The sales extract is replaced by a hundred of its lines.
+    lines = read_extract(spark, extract_path(sf0001, "crm_sales_details"), EXTRACTS["crm_sales_details"]).limit(100)
+    lines.write.mode("overwrite").parquet(extract_path(own, "crm_sales_details"))
+    assert jobs.order_count(spark, own).first()[0] < first
+    assert jobs.order_line_count(spark, own).first()[0] <= 100
