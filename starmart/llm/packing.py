@@ -9,45 +9,41 @@ each piece its place in the plan is then parallel work.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.token_counts import load_tokenizer
 from starmart.session import materialize
 
-_REMEMBERED_UNITS = 300_000
-# Byte-level BPE never joins a non-space character with a following " letter".
-_UNIT_START = re.compile(r"(?<=\S)(?= [A-Za-z])")
+# How byte-level BPE cuts a text before it joins bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class UnitIds(dict):
-    """Little-endian 32-bit ids by stretch of text, filled in batches and emptied when too large."""
+@lru_cache(maxsize=2)
+def load_byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a ``tokenizers`` JSON file, whose ids follow the order of its merges.
 
-    def __init__(self, path: str):
-        super().__init__()
-        self._tokenizer = load_tokenizer(path)
-
-    def encode(self, text: str) -> bytes:
-        units = _UNIT_START.split(text)
-        try:
-            return b"".join(map(self.__getitem__, units))
-        except KeyError:
-            new = list({u for u in units if u not in self})
-            if len(self) + len(new) > _REMEMBERED_UNITS:
-                self.clear()
-                new = list(set(units))
-            for encoded, unit in zip(
-                self._tokenizer.encode_batch_fast(new, add_special_tokens=False), new, strict=True
-            ):
-                self[unit] = np.array(encoded.ids, "<u4").tobytes()
-            return b"".join(map(self.__getitem__, units))
+    The file spells bytes as printable characters: those that are printable stand
+    for themselves, the others follow from code point 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    value = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {
+        bytes(value[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special
+    }
+    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize_pieces(
@@ -62,14 +58,16 @@ def tokenize_pieces(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = UnitIds(tokenizer_path)
+        encoding = load_byte_encoding(tokenizer_path)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         ending = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int, int, int]] = []
             for row in range(batch.num_rows):
-                ids = memoryview(known.encode(batch.column(1)[row].as_py() or "") + ending)
+                text = batch.column(1)[row].as_py() or ""
+                own = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+                ids = memoryview(own + ending)
                 total = len(ids) // 4
                 start, stop = 0, total % capacity or capacity
                 piece = 0
