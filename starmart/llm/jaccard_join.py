@@ -7,12 +7,14 @@ meet; those that do must also agree on their prefixes in two hash orders before
 their whole sets are compared.
 
 Large groups of near copies would still meet in all pairs.  So texts are first
-compared with one text of each prefix token they share, which links most of a
-group, and then only with texts outside their own group, in blocks of bounded size.
+compared with one text of similar size for each prefix token they share, which links
+most of a group, and then only with texts outside their own group, in blocks of
+bounded size.  Of tokens that exactly the same texts share, one is enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -135,6 +137,36 @@ def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
     return texts.mapInArrow(read, "id long, tokens array<long>")
 
 
+def _telling_tokens(rows: DataFrame) -> DataFrame:
+    """Of all tokens that the same two or more texts share, the smallest: the others bring no new pairs."""
+    own = F.xxhash64("id")
+    held = rows.groupBy("token").agg(
+        F.count(F.lit(1)).alias("texts"),
+        F.min("id").alias("first"),
+        F.max("id").alias("last"),
+        F.bit_xor(own).alias("odd"),
+        F.sum(F.shiftright(own, 24)).alias("sum"),
+    )
+    return held.filter("texts > 1").groupBy("texts", "first", "last", "odd", "sum").agg(F.min("token").alias("token")).select("token")
+
+
+def _with_partners(rows: DataFrame, rule: Likeness, group: str) -> DataFrame:
+    """The rows whose token is also in a text of similar size from another ``group``.
+
+    ``least`` is the smallest group among those texts.  Sizes are compared in bands
+    so wide that linked sets lie in the same or in neighbouring ones.
+    """
+    band = F.floor(F.log("n") / (math.log(100 / rule.percent) + 1e-6))
+    met = (
+        rows.select("token", group, F.explode(F.array(band - 1, band, band + 1)).alias("band"))
+        .groupBy("token", "band")
+        .agg(F.min(group).alias("least"), F.max(group).alias("_most"))
+        .filter("least <> _most")
+        .drop("_most")
+    )
+    return rows.withColumn("band", band).join(met, ["token", "band"]).drop("band")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Likeness) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are alike enough."""
     left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("left"))
@@ -202,27 +234,25 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
     copies = index.filter("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
     copies = materialize(copies, "equal-sets")
     rows = index.join(copies.select(F.col("first").alias("id")), "id").select("id", "n", F.explode("prefix").alias("token"))
-    met = rows.groupBy("token").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("centre")).filter("texts > 1")
-    rows = materialize(rows.join(met, "token"), "shared-tokens")
+    rows = rows.join(_telling_tokens(rows), "token")
+    rows = materialize(_with_partners(rows, rule, "id"), "shared-tokens")
 
     involved = rows.select("id").distinct()
     involved = broadcast_if_small(involved, 16 * involved.count())
     sets = materialize(_whole_sets(texts.join(involved, "id"), rule), "shingle-sets")
 
-    near = rows.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = materialize(_verified(near, sets, rule), "links")
+    near = rows.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"), F.col("n").alias("right")).distinct()
+    near = near.join(copies.select(F.col("first").alias("a"), F.col("n").alias("left")), "a")
+    near = near.filter(100 * F.least("left", "right") >= rule.percent * F.greatest("left", "right"))
+    links = materialize(_verified(near.select("a", "b"), sets, rule), "links")
     groups = connected_components(links)
 
     # Only tokens whose texts are not all in one group can lead to further links.
     grouped = rows.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "token", "id", "n", F.coalesce("component", "id").alias("component")
     )
-    open_tokens = (
-        grouped.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("least"), F.max("component").alias("most"))
-        .filter("least <> most")
-        .select("token", F.ceil(F.col("texts") / rule.block_rows).alias("blocks"))
-    )
+    grouped = materialize(_with_partners(grouped, rule, "component").drop("least"), "open-tokens")
+    open_tokens = grouped.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / rule.block_rows).alias("blocks"))
     marks = rows.groupBy("id").agg(F.collect_list("token").alias("marks"))
     prefix = F.size("tokens") - F.ceil(F.size("tokens") * rule.percent / 100) + 65
     filters = sets.select(
