@@ -104,9 +104,10 @@ def remove_repeated_passages(
     Null texts stay null, and texts without repeated passages stay as they are.
     """
     runs = _runs(df, id_column, text_column, least_words)
-    often = runs.groupBy("run").count().filter(F.col("count") > 1).select("run")
+    # Runs to look up are stored before each join, so that the join can split the rows of a very frequent run.
+    often = materialize(runs.groupBy("run").count().filter(F.col("count") > 1).select("run"), "frequent-runs")
     repeated = materialize(runs.join(often, "run"), "repeated-runs")
-    firsts = repeated.groupBy("run").agg(F.min(F.struct("id", "place")).alias("kept"))
+    firsts = materialize(repeated.groupBy("run").agg(F.min(F.struct("id", "place")).alias("kept")), "first-places")
     later = (
         repeated.join(firsts, "run")
         .filter(F.struct("id", "place") != F.col("kept"))
