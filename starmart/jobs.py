@@ -20,12 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, estimates, explore, models, reports, trends, warehouse
+from starmart.plans import checks, estimates, explore, models, reports, trends, value, warehouse
 from starmart.plans.gold import Star, build_star
 from starmart.plans import silver as silver_plans
 from starmart.plans.silver import build_silver
 from starmart.sources.extracts import extract_path, read_extract, read_extracts
-from starmart.schemas import CRM_SALES_DETAILS, EXTRACTS
+from starmart.schemas import CRM_PRD_INFO, CRM_SALES_DETAILS, EXTRACTS
 from starmart.session import materialize, new_work_dir
 
 # The fixed "as of" date of the published reports and age bands.
@@ -500,3 +500,32 @@ def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to shipping and to due date, and late lines, per order month."""
     return trends.shipping_lead_times(_star(spark, source_dir).fact_sales)
+
+
+def customer_country_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of every customer and country against the previous year and month."""
+    return trends.customer_country_performance(_star(spark, source_dir).fact_sales)
+
+
+# Customer value, product costs and margins.
+
+
+def _raw_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_extract(spark, extract_path(source_dir, "crm_prd_info"), CRM_PRD_INFO)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projected value of every buying customer."""
+    star = _star(spark, source_dir)
+    return value.customer_lifetime_value(star.fact_sales, star.dim_customers)
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose cost differs from the version before."""
+    return value.product_price_changes(_raw_products(spark, source_dir))
+
+
+def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales, cost and margin per product number."""
+    sales = silver_plans.silver_sales(_raw_sales(spark, source_dir))
+    return value.product_margins(sales, _raw_products(spark, source_dir))

@@ -86,20 +86,43 @@ def compare_periods(per_period: DataFrame, by: str, grain: str) -> DataFrame:
     before (a gap is not bridged).  The window is partitioned by group over
     one row per period.
     """
-    index = F.year("period") if grain == "year" else _month_index(F.col("period"))
-    ordered = Window.partitionBy(by).orderBy("_index")
-    with_prev = per_period.withColumn("_index", index).select(
-        "*",
-        F.lag("_index").over(ordered).alias("_prev_index"),
-        F.lag("total_sales").over(ordered).alias("_prev_sales"),
+    out = _with_previous(per_period, [by], F.lit(12 if grain == "year" else 1))
+    return out.withColumn("period", F.year("period")) if grain == "year" else out
+
+
+def _with_previous(per_period: DataFrame, by: Sequence[str], months: Column) -> DataFrame:
+    """Adds the group's sales of the period that began ``months`` earlier, the change and its trend."""
+    ordered = Window.partitionBy(*by).orderBy("period")
+    adjacent = F.lag("period").over(ordered) == F.add_months("period", -months)
+    return (
+        per_period.select(*by, "period", "total_sales", F.when(adjacent, F.lag("total_sales").over(ordered)).alias("previous_sales"))
+        .withColumn("sales_change", F.col("total_sales") - F.col("previous_sales"))
+        .withColumn("trend", _trend(F.col("sales_change")))
     )
-    previous = F.when(F.col("_prev_index") == F.col("_index") - 1, F.col("_prev_sales"))
-    change = F.col("total_sales") - F.col("previous_sales")
-    out = with_prev.withColumn("previous_sales", previous).withColumn("sales_change", change)
-    period_out = F.year("period").alias("period") if grain == "year" else F.col("period")
-    return out.select(
-        by, period_out, "total_sales", "previous_sales", "sales_change", _trend(F.col("sales_change")).alias("trend")
+
+
+def customer_country_performance(fact: DataFrame) -> DataFrame:
+    """Yearly and monthly sales of every customer and country against the year or month before.
+
+    Lines are summed once per customer, country and month; all four comparisons
+    start from those sums.  ``previous_sales`` is NULL after a gap.
+    """
+    monthly = _dated(fact).groupBy("customer_key", "country", _period("month")).agg(F.sum("sales_amount").alias("sales"))
+    views = F.array(
+        *(
+            F.struct(
+                F.lit(subject).alias("subject"),
+                F.col(member).cast("string").alias("member"),
+                F.lit(grain).alias("grain"),
+                F.trunc("period", grain).alias("period"),
+            )
+            for subject, member in (("customer", "customer_key"), ("country", "country"))
+            for grain in GRAINS
+        )
     )
+    by = ["subject", "member", "grain"]
+    totals = monthly.select("sales", F.inline(views)).groupBy(*by, "period").agg(F.sum("sales").alias("total_sales"))
+    return _with_previous(totals, by, F.when(F.col("grain") == "year", 12).otherwise(1))
 
 
 def sales_by_product_attribute(fact: DataFrame, prod: DataFrame, by: str, grain: str) -> DataFrame:
