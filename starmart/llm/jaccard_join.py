@@ -138,7 +138,7 @@ def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
 
 
 def _telling_tokens(rows: DataFrame) -> DataFrame:
-    """Of all tokens that the same two or more texts share, the smallest: the others bring no new pairs."""
+    """Of all tokens that exactly the same texts share, the smallest: the others bring no new pairs."""
     own = F.xxhash64("id")
     held = rows.groupBy("token").agg(
         F.count(F.lit(1)).alias("texts"),
@@ -147,7 +147,7 @@ def _telling_tokens(rows: DataFrame) -> DataFrame:
         F.bit_xor(own).alias("odd"),
         F.sum(F.shiftright(own, 24)).alias("sum"),
     )
-    return held.filter("texts > 1").groupBy("texts", "first", "last", "odd", "sum").agg(F.min("token").alias("token")).select("token")
+    return held.groupBy("texts", "first", "last", "odd", "sum").agg(F.min("token").alias("token")).select("token")
 
 
 def _with_partners(rows: DataFrame, rule: Likeness, group: str) -> DataFrame:
@@ -169,9 +169,11 @@ def _with_partners(rows: DataFrame, rule: Likeness, group: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Likeness) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are alike enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("tokens").alias("right"))
-    both = pairs.join(left, "a").join(right, "b")
+    # Only the sets of paired texts are shuffled, by pair, so no text that is in many pairs is a hot key.
+    pairs = materialize(pairs, "pairs")
+    left = sets.withColumnsRenamed({"id": "a", "tokens": "left"}).join(pairs, "a")
+    right = sets.withColumnsRenamed({"id": "b", "tokens": "right"}).join(pairs, "b")
+    both = left.join(right, ["a", "b"])
     shared = F.size(F.array_intersect("left", "right")).cast("long")
     union = F.size("left") + F.size("right") - shared
     return both.filter(100 * shared >= rule.percent * union).select("a", "b")
@@ -233,7 +235,10 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
     # Texts with equal sets are one text from here on: the one with the smallest id.
     copies = index.filter("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
     copies = materialize(copies, "equal-sets")
-    rows = index.join(copies.select(F.col("first").alias("id")), "id").select("id", "n", F.explode("prefix").alias("token"))
+    tokens = index.join(copies.select(F.col("first").alias("id")), "id").select("id", "n", F.explode("prefix").alias("token"))
+    # Most tokens are in one text only; they go before anything else about the tokens is shuffled.
+    common = materialize(tokens.groupBy("token").count().filter("count > 1").select("token"), "common-tokens")
+    rows = materialize(tokens.join(broadcast_if_small(common, 16 * common.count()), "token"), "token-texts")
     rows = rows.join(_telling_tokens(rows), "token")
     rows = materialize(_with_partners(rows, rule, "id"), "shared-tokens")
 
