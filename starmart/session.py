@@ -60,3 +60,29 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Intermediates:
+    """Tables that one job stores on the way to its result, removed once nothing reads them.
+
+    Only folders that ``store`` itself has made are ever removed.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[int, tuple[DataFrame, str]] = {}
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """``materialize``, remembering the folder."""
+        path = new_work_dir(df.sparkSession, purpose)
+        df.write.parquet(path)
+        stored = df.sparkSession.read.parquet(path)
+        self._folders[id(stored)] = (stored, path)
+        return stored
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Remove stored tables; whatever was computed from them must be stored by now."""
+        for table in tables:
+            _, path = self._folders.pop(id(table))
+            jvm = table.sparkSession.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
