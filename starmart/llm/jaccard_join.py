@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.components import connected_components
 from starmart.llm.words import mix, scan_words, shingle_hashes, slices
 from starmart.operators.joins import broadcast_if_small
-from starmart.session import materialize
+from starmart.session import Intermediates
 
 _SLICE_BYTES = 4 << 20
 _CHUNK = 1 << 15
@@ -168,9 +168,8 @@ def _with_partners(rows: DataFrame, rule: Likeness, group: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Likeness) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are alike enough."""
+    """Those of the stored pairs (``a``, ``b``) whose whole sets are alike enough."""
     # Only the sets of paired texts are shuffled, by pair, so no text that is in many pairs is a hot key.
-    pairs = materialize(pairs, "pairs")
     left = sets.withColumnsRenamed({"id": "a", "tokens": "left"}).join(pairs, "a")
     right = sets.withColumnsRenamed({"id": "b", "tokens": "right"}).join(pairs, "b")
     both = left.join(right, ["a", "b"])
@@ -230,33 +229,38 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
     """
     texts = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     levels = _frequency_levels(texts.select("text"), rule)
-    index = materialize(_index(texts, rule, levels), "shingle-index")
+    kept = Intermediates()
+    index = kept.store(_index(texts, rule, levels), "shingle-index")
 
     # Texts with equal sets are one text from here on: the one with the smallest id.
     copies = index.filter("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
-    copies = materialize(copies, "equal-sets")
+    copies = kept.store(copies, "equal-sets")
     tokens = index.join(copies.select(F.col("first").alias("id")), "id").select("id", "n", F.explode("prefix").alias("token"))
     # Most tokens are in one text only; they go before anything else about the tokens is shuffled.
-    common = materialize(tokens.groupBy("token").count().filter("count > 1").select("token"), "common-tokens")
-    rows = materialize(tokens.join(broadcast_if_small(common, 16 * common.count()), "token"), "token-texts")
-    rows = rows.join(_telling_tokens(rows), "token")
-    rows = materialize(_with_partners(rows, rule, "id"), "shared-tokens")
+    common = kept.store(tokens.groupBy("token").count().filter("count > 1").select("token"), "common-tokens")
+    rows = kept.store(tokens.join(broadcast_if_small(common, 16 * common.count()), "token"), "token-texts")
+    kept.remove(common)
+    telling = rows.join(_telling_tokens(rows), "token")
+    token_texts, rows = rows, kept.store(_with_partners(telling, rule, "id"), "shared-tokens")
+    kept.remove(token_texts)
 
     involved = rows.select("id").distinct()
     involved = broadcast_if_small(involved, 16 * involved.count())
-    sets = materialize(_whole_sets(texts.join(involved, "id"), rule), "shingle-sets")
+    sets = kept.store(_whole_sets(texts.join(involved, "id"), rule), "shingle-sets")
 
     near = rows.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"), F.col("n").alias("right")).distinct()
     near = near.join(copies.select(F.col("first").alias("a"), F.col("n").alias("left")), "a")
     near = near.filter(100 * F.least("left", "right") >= rule.percent * F.greatest("left", "right"))
-    links = materialize(_verified(near.select("a", "b"), sets, rule), "links")
+    near = kept.store(near.select("a", "b"), "pairs")
+    links = kept.store(_verified(near, sets, rule), "links")
+    kept.remove(near)
     groups = connected_components(links)
 
     # Only tokens whose texts are not all in one group can lead to further links.
     grouped = rows.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "token", "id", "n", F.coalesce("component", "id").alias("component")
     )
-    grouped = materialize(_with_partners(grouped, rule, "component").drop("least"), "open-tokens")
+    grouped = kept.store(_with_partners(grouped, rule, "component").drop("least"), "open-tokens")
     open_tokens = grouped.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / rule.block_rows).alias("blocks"))
     marks = rows.groupBy("id").agg(F.collect_list("token").alias("marks"))
     prefix = F.size("tokens") - F.ceil(F.size("tokens") * rule.percent / 100) + 65
@@ -274,8 +278,9 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
         .join(marks.join(filters, "id"), "id")
     )
     further = blocks.groupBy("token", "i", "j").applyInArrow(lambda block: _candidates(block, rule), "a long, b long")
-    links = links.unionByName(_verified(further, sets, rule))
-    groups = connected_components(links).withColumnRenamed("node", "first")
+    further = kept.store(further, "pairs")
+    groups = connected_components(links.unionByName(_verified(further, sets, rule))).withColumnRenamed("node", "first")
+    kept.remove(rows, sets, grouped, further, links)
 
     known = copies.join(groups, "first", "left").select("n", "d1", "d2", F.coalesce("component", "first").alias("component"))
     return index.select("id", "n", "d1", "d2").join(known, ["n", "d1", "d2"], "left").select(

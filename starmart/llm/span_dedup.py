@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starmart.llm.words import mix, run_sums, scan_words, slices, text_buffer
-from starmart.session import materialize
+from starmart.session import Intermediates
 
 _SLICE_BYTES = 4 << 20
 
@@ -105,15 +105,18 @@ def remove_repeated_passages(
     """
     runs = _runs(df, id_column, text_column, least_words)
     # Runs to look up are stored before each join, so that the join can split the rows of a very frequent run.
-    often = materialize(runs.groupBy("run").count().filter(F.col("count") > 1).select("run"), "frequent-runs")
-    repeated = materialize(runs.join(often, "run"), "repeated-runs")
-    firsts = materialize(repeated.groupBy("run").agg(F.min(F.struct("id", "place")).alias("kept")), "first-places")
+    kept = Intermediates()
+    often = kept.store(runs.groupBy("run").count().filter(F.col("count") > 1).select("run"), "frequent-runs")
+    repeated = kept.store(runs.join(often, "run"), "repeated-runs")
+    firsts = kept.store(repeated.groupBy("run").agg(F.min(F.struct("id", "place")).alias("kept")), "first-places")
     later = (
         repeated.join(firsts, "run")
         .filter(F.struct("id", "place") != F.col("kept"))
         .groupBy(F.col("id").alias("_id"))
         .agg(F.collect_set("place").alias("_places"))
     )
+    later = kept.store(later, "later-places")
+    kept.remove(often, repeated, firsts)
     columns = [c for c in df.columns if c not in ("n_sentences", "n_removed")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
