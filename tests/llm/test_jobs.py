@@ -102,6 +102,21 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert found[6]["text"] == "" and found[5]["text"] == "Hi." and found[5]["extra"] == "x"
 
 
+def test_repeated_passages_go_without_whole_sentences(spark):
+    rng = random.Random(8)
+    passages = [_prose(rng, 50) for _ in range(60)]
+    rows = [(k, f"{_prose(rng, 30)} {p} {_prose(rng, 30)}") for k, p in enumerate(passages * 2)]
+    rows += [(900, "la " * 200), (901, _prose(rng, 200))]
+    found = {r["doc_id"]: r for r in remove_repeated_passages(_docs(spark, rows), "doc_id", "text").collect()}
+    texts = dict(rows)
+    assert all(found[k]["text"] == texts[k] for k in [*range(60), 901])
+    for k in range(60, 120):
+        words, left = texts[k].split(), found[k]["text"].split()
+        assert left[:30] == words[:30] and left[-30:] == words[-30:] and len(left) <= 90
+        assert found[k]["n_sentences"] == found[k]["n_removed"] == 1
+    assert found[900]["text"].split() == ["la"] * 20
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))

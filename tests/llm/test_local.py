@@ -129,3 +129,5 @@ def test_sentences_end_at_marks_and_line_breaks():
     sentences, _ = split_sentences(pa.array(["One two. Three?\nfour five\nsix", None, "x"]))
     assert np.diff(sentences.bounds).tolist() == [4, 0, 1]
     assert (sentences.end - sentences.first).tolist() == [2, 1, 2, 1, 1]
+    sentences, _ = split_sentences(pa.array(['He said "go." Then (why?) left', "一。 二！」 三 é", 'a " b']))
+    assert (sentences.end - sentences.first).tolist() == [3, 2, 1, 1, 1, 2, 3]
