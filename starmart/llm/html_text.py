@@ -5,6 +5,8 @@ that hold much text and punctuation per piece carry the article; short, bare
 pieces are navigation.  Ratios are smoothed over neighbouring pieces, the paths
 above the threshold vote for the part of the page that holds the article, and
 all text of that part is returned except what its tags mark as something else.
+Classes such as ``has-sidebar`` also stand on wrappers around an article, so a mark
+by name is lifted where it would cost the page its article.
 """
 
 from __future__ import annotations
@@ -52,12 +54,27 @@ _MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 
 
+def _mark(named: str) -> str:
+    """How a class, id or role marks a part: ``plain`` (``cookie-notice``), ``compound`` (``has-sidebar``) or not."""
+    tokens = [[w.lower() in _MARKS for w in _MARK_WORDS.findall(token)] for token in named.split()]
+    if any(t and all(t) for t in tokens):
+        return "plain"
+    return "compound" if any(map(any, tokens)) else ""
+
+
 class _Page(HTMLParser):
-    """Text blocks of a page with their path and enclosing elements."""
+    """Text blocks of a page with their path and enclosing elements; the marks of ``lifted`` elements do not count."""
 
-    def __init__(self) -> None:
+    def __init__(self, lifted: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str, bool]] = [("", 0, "", False)]  # tag, number, path, other
+        self.lifted = lifted
+        self.marks: dict[int, str] = {}
+        self.marked_chars: dict[int, int] = defaultdict(int)  # text left out for the mark of each element
+        self.left_out = 0
+        self.holders: set[int] = set()  # marked elements around an article or main
+        self.named = False  # whether an article, main or h1 has text that is not left out
+        # tag, number, path, other, marked elements
+        self.open: list[tuple[str, int, str, bool, tuple[int, ...]]] = [("", 0, "", False, ())]
         self.parent = [0]
         self.tags = [""]
         self.blocks: list[tuple[int, str, str]] = []  # innermost part, path, text
@@ -69,11 +86,11 @@ class _Page(HTMLParser):
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         self._text.clear()
         if text:
-            part = next(n for tag, n, _, _ in reversed(self.open) if tag in _PARTS or not n)
+            part = next(n for tag, n, *_ in reversed(self.open) if tag in _PARTS or not n)
             self.blocks.append((part, self._place[2], text))
 
     def _close(self, at: int) -> None:
-        if any(tag not in _INLINE for tag, _, _, _ in self.open[at:]):
+        if any(tag not in _INLINE for tag, *_ in self.open[at:]):
             self.flush()
         del self.open[at:]
 
@@ -92,19 +109,22 @@ class _Page(HTMLParser):
                     break
                 if self.open[at][0] in _SCOPES:
                     break
-        _, above, path, other = self.open[-1]
+        _, above, path, other, marked = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        marked = tag not in ("html", "body", "article", "main") and any(
-            w.lower() in _MARKS for w in _MARK_WORDS.findall(named)
-        )
         hidden = any(k == "hidden" for k, _ in attrs)
-        in_article = any(t == "article" for t, _, _, _ in self.open)
-        other = other or tag in _OTHER or marked or hidden or (tag == "header" and not in_article)
+        in_article = any(t == "article" for t, *_ in self.open)
+        other = other or tag in _OTHER or hidden or (tag == "header" and not in_article)
         number = len(self.parent)
+        mark = _mark(named) if named and tag not in ("html", "body", "article", "main") else ""
+        if mark and number not in self.lifted:
+            self.marks[number] = mark
+            marked = (*marked, number)
+        if tag in ("article", "main") and not other:
+            self.holders.update(marked)
         self.parent.append(above)
         self.tags.append(tag)
-        self.open.append((tag, number, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", other))
-        if tag == "h1" and not other:
+        self.open.append((tag, number, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", other, marked))
+        if tag == "h1" and not other and not marked:
             self.headed.add(number)
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,18 +136,51 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][3]:
+        _, _, _, other, marked = self.open[-1]
+        if other:
+            return
+        if marked:
+            size = len(data.strip())
+            self.left_out += size
+            for number in marked:
+                self.marked_chars[number] += size
+        else:
+            if not self.named and data.strip():
+                self.named = any(tag in ("article", "main", "h1") for tag, *_ in self.open)
             if not self._text:
                 self._place = next(o for o in reversed(self.open) if o[0] not in _INLINE)
             self._text.append(data)
 
 
+def _wrapper(page: _Page) -> int | None:
+    """A marked element that is around the article instead of beside it."""
+    size = page.marked_chars
+    largest = sorted((n for n in size if size[n]), key=lambda n: (-size[n], n))
+    shown = sum(len(text) for _, _, text in page.blocks)
+    most = [n for n in largest if 2 * size[n] > shown + page.left_out]
+    around = [n for n in largest if n in page.holders and not page.named and size[n] >= shown]
+    # Comments can be longer than the article, so a plain mark counts as long as there is other prose.
+    prose = any(_PUNCTUATION.search(text) for _, _, text in page.blocks)
+    found = [n for n in most if page.marks[n] == "compound"] + around + ([] if prose else most)
+    return found[0] if found else None
+
+
+def _read(html: str) -> _Page:
+    lifted: frozenset[int] = frozenset()
+    while True:
+        page = _Page(lifted)
+        page.feed(html)
+        page.close()
+        page.flush()
+        wrapper = _wrapper(page)
+        if wrapper is None:
+            return page
+        lifted |= {wrapper}
+
+
 def main_text(html: str) -> str:
     """The article of one page, one line per block; empty if the page has none."""
-    page = _Page()
-    page.feed(html)
-    page.close()
-    page.flush()
+    page = _read(html)
     if not page.blocks:
         return ""
     chars: dict[str, int] = defaultdict(int)

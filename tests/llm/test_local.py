@@ -125,6 +125,19 @@ def test_main_text_leaves_out_other_parts():
     assert main_text("") == "" and main_text("<p>unclosed <b>text") == "unclosed text"
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "with-banner", "header", "comments-open"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_marked_wrappers_keep_their_article(name, tag):
+    body = "<p>First text, with commas, and more.</p><p>Second text, also long enough, as it is.</p>"
+    page = (
+        f"<body><p>Our site</p><div class='{name}'><div class='inner no-banner'><{tag}>{body}</{tag}></div>"
+        "<div class=sidebar><article>Other, stories.</article></div></div>"
+        "<div class=comments><p>Nice, post, this. " + "More, words. " * (0 if tag == "div" else 30) + "</p></div></body>"
+    )
+    text = main_text(page)
+    assert "First text" in text and "Second text" in text and "Other" not in text and "Nice" not in text
+
+
 def test_sentences_end_at_marks_and_line_breaks():
     sentences, _ = split_sentences(pa.array(["One two. Three?\nfour five\nsix", None, "x"]))
     assert np.diff(sentences.bounds).tolist() == [4, 0, 1]
