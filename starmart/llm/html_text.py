@@ -49,6 +49,7 @@ _MARKS = set(
     "overlay subscribe subscription newsletter signup login search widget pagination pager toolbar contentinfo "
     "complementary".split()
 )
+_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 _SPACE = re.compile(r"\s+")
 _MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
@@ -78,6 +79,7 @@ class _Page(HTMLParser):
         self.parent = [0]
         self.tags = [""]
         self.blocks: list[tuple[int, str, str]] = []  # innermost part, path, text
+        self.prose: set[int] = set()  # blocks that are paragraphs or headings, or have punctuation
         self.headed: set[int] = set()
         self._text: list[str] = []
         self._place = self.open[0]
@@ -87,6 +89,8 @@ class _Page(HTMLParser):
         self._text.clear()
         if text:
             part = next(n for tag, n, *_ in reversed(self.open) if tag in _PARTS or not n)
+            if self._place[0] in _PARAGRAPHS or _PUNCTUATION.search(text):
+                self.prose.add(len(self.blocks))
             self.blocks.append((part, self._place[2], text))
 
     def _close(self, at: int) -> None:
@@ -194,22 +198,26 @@ def main_text(html: str) -> str:
     smooth = [sum(ratio[max(0, k - 1) : k + 2]) / len(ratio[max(0, k - 1) : k + 2]) for k in range(len(ratio))]
     threshold = sum(smooth) / len(smooth) / 2
     votes: dict[int, float] = defaultdict(float)
-    for (part, _, text), value in zip(page.blocks, smooth, strict=True):
+    prose: dict[int, int] = defaultdict(int)
+    for at, ((part, _, text), value) in enumerate(zip(page.blocks, smooth, strict=True)):
         while value >= threshold:
             votes[part] += len(text)
+            prose[part] += at in page.prose
             if not part:
                 break
             part = page.parent[part]
-    # Go down to the smallest part that still holds most of the article and its heading.
-    heading = min(page.headed, default=None)
-    chain = set()
-    while heading:
-        heading = page.parent[heading]
-        chain.add(heading)
+    # Go down to the smallest part that still holds most of the article and its heading, or to an article or main
+    # with most of it.  On pages without either, nothing above the threshold stays behind.
+    articles = [n for n in votes if page.tags[n] in ("article", "main") and votes[n] >= 0.8 * votes[0]]
+    inmost = page.parent[min(page.headed)] if page.headed else min(articles, default=0)
+    chain = {inmost} if page.headed or articles else set()
+    while inmost:
+        inmost = page.parent[inmost]
+        chain.add(inmost)
     best = 0
     while page.tags[best] not in ("article", "main"):
         inner = [n for n, size in votes.items() if n and page.parent[n] == best and page.tags[n] in _PARTS]
-        inner = [n for n in inner if votes[n] >= 0.8 * votes[best] and (n in chain or best not in chain or not chain)]
+        inner = [n for n in inner if votes[n] >= 0.8 * votes[best] and (n in chain if chain else prose[n] == prose[best])]
         if not inner:
             break
         best = inner[0]

@@ -138,6 +138,13 @@ def test_marked_wrappers_keep_their_article(name, tag):
     assert "First text" in text and "Second text" in text and "Other" not in text and "Nice" not in text
 
 
+def test_main_text_keeps_lead_and_end_beside_the_body():
+    body = "".join(f"<p>Part {k} of the story, with commas, and more, goes on.</p>" for k in range(20))
+    for inner in (f"<div>{body}</div>", f"<div><p>Second lead, here.</p><div>{body}</div></div>"):
+        text = main_text(f"<body><div>Home</div><div><p>The lead.</p>{inner}<p>The end</p></div></body>").split("\n")
+        assert text[0] == "The lead." and text[-1] == "The end" and len(text) == 22 + inner.count("Second")
+
+
 def test_sentences_end_at_marks_and_line_breaks():
     sentences, _ = split_sentences(pa.array(["One two. Three?\nfour five\nsix", None, "x"]))
     assert np.diff(sentences.bounds).tolist() == [4, 0, 1]
