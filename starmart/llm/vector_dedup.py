@@ -22,6 +22,10 @@ from starmart.llm.components import connected_components
 from starmart.session import materialize
 
 
+# Pairs of codewords compared at once, which bounds the memory of a search over many cells.
+_BLOCK_PAIRS = 1 << 22
+
+
 @dataclass(frozen=True)
 class Index:
     """Index settings; ``sample_rows`` bounds the vectors that the codebooks are learned from."""
@@ -46,6 +50,14 @@ class Grid:
         so only those pairs of ranks are compared.
         """
         count = count or self.visits
+        sizes = [len(book) for book in self.books]
+        pairs = [(i, j) for i in range(min(sizes[0], count)) for j in range(min(sizes[1], count // (i + 1)))]
+        i, j = np.array(pairs).T
+        block = max(1, _BLOCK_PAIRS // len(pairs))
+        found = [self._nearest(vectors[k : k + block], count, i, j) for k in range(0, len(vectors), block)]
+        return np.concatenate(found)
+
+    def _nearest(self, vectors: np.ndarray, count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         half = self.books[0].shape[1]
         ranked, distances = [], []
         for book, part in zip(self.books, (vectors[:, :half], vectors[:, half:]), strict=True):
@@ -53,8 +65,6 @@ class Grid:
             order = far.argsort(axis=1)[:, :count]
             ranked.append(order)
             distances.append(np.take_along_axis(far, order, axis=1))
-        pairs = [(i, j) for i in range(ranked[0].shape[1]) for j in range(min(ranked[1].shape[1], count // (i + 1)))]
-        i, j = np.array(pairs).T
         order = (distances[0][:, i] + distances[1][:, j]).argsort(axis=1, kind="stable")[:, :count]
         return ranked[0][:, i][np.arange(len(vectors))[:, None], order] * len(self.books[1]) + (
             ranked[1][:, j][np.arange(len(vectors))[:, None], order]
@@ -78,18 +88,27 @@ def learn_grid(sample: np.ndarray, rows: int, threshold: float, index: Index) ->
     size = min(max(1, round(math.sqrt(rows / index.cell_rows))), len(sample), 1024)
     half = sample.shape[1] // 2
     books = (_codebook(sample[:, :half], size, random), _codebook(sample[:, half:], size, random))
-    most = min(size * size, 256)
-    grid = Grid(books, most)
     # Neighbours at exactly the threshold angle, in random directions, are the hardest to meet.
     points = sample[random.choice(len(sample), min(2000, len(sample)), replace=False)]
     aside = random.normal(size=points.shape)
     aside -= (aside * points).sum(axis=1, keepdims=True) * points
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     near = threshold * points + math.sqrt(max(0.0, 1 - threshold**2)) * aside
-    there, back = grid.nearest_cells(points), grid.nearest_cells(near)
-    met = (there == back[:, :1]) | (back == there[:, :1])
-    rank = np.where(met.any(axis=1), met.argmax(axis=1), most - 1)
-    return Grid(books, int(np.quantile(rank, index.recall, method="higher")) + 1)
+    rank = np.full(len(points), size * size)
+    most = min(size * size, 256)
+    grid = Grid(books, most)
+    apart = np.arange(len(points))
+    while len(apart):
+        there, back = grid.nearest_cells(points[apart], most), grid.nearest_cells(near[apart], most)
+        met = (there == back[:, :1]) | (back == there[:, :1])
+        found = met.any(axis=1)
+        rank[apart[found]] = met[found].argmax(axis=1)
+        apart = apart[~found]
+        visits = int(np.quantile(rank, index.recall, method="higher")) + 1
+        if visits <= most:
+            break
+        most = min(2 * most, size * size)
+    return Grid(books, visits)
 
 
 def _compare(cell: pa.Table, threshold: float) -> pa.Table:

@@ -19,6 +19,7 @@ from starmart.llm.license_texts import NOTICES, PHRASES
 from starmart.llm.packing import plan_best_fit
 from starmart.llm.pieces import encode_texts, load_model
 from starmart.llm.span_dedup import split_sentences
+from starmart.llm.vector_dedup import Index, learn_grid
 from starmart.llm.words import ALPHANUMERIC, SPACED, scan_words, shingle_hashes
 
 TEXTS = ["Hello  World foo", "", "  a\tb", "x", "fooHello", "Äbc DEF" * 3, None, "end ", "a-b c1 ¿q?", "\n"]
@@ -151,3 +152,15 @@ def test_sentences_end_at_marks_and_line_breaks():
     assert (sentences.end - sentences.first).tolist() == [2, 1, 2, 1, 1]
     sentences, _ = split_sentences(pa.array(['He said "go." Then (why?) left', "一。 二！」 三 é", 'a " b']))
     assert (sentences.end - sentences.first).tolist() == [3, 2, 1, 1, 1, 2, 3]
+
+
+def test_vectors_visit_as_many_cells_as_the_recall_needs():
+    rng = np.random.default_rng(9)
+    points, aside = rng.normal(size=(2, 3000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside -= (aside * points).sum(axis=1, keepdims=True) * points
+    near = 0.7 * points + 0.51**0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    grid = learn_grid(points, 6400, 0.7, Index(cell_rows=1))
+    there, back = grid.nearest_cells(points), grid.nearest_cells(near)
+    assert 256 < grid.visits < 6400
+    assert ((there == back[:, :1]) | (back == there[:, :1])).any(axis=1).mean() > 0.985
