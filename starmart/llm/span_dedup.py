@@ -145,20 +145,20 @@ def sentence_runs(sentences: Sentences, hashes: np.ndarray, least_words: int) ->
     return mix(run_sums(hashes, begin, end) + (end - begin).astype(np.uint64)), text, first - offset, last - offset
 
 
-def _runs(df: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
+def _runs(rows: DataFrame, keys: list[str], text_column: str, least_words: int) -> DataFrame:
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in slices(batch.column(1), _SLICE_BYTES):
+            for begin, end in slices(batch.column(0), _SLICE_BYTES):
                 part = batch.slice(begin, end - begin)
-                parts, _, hashes = split_parts(part.column(1))
+                parts, _, hashes = split_parts(part.column(0))
                 run, text, first, last = sentence_runs(parts, hashes, least_words)
+                own = [column.take(pa.array(text)) for column in part.columns[1:]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run.view(np.int64)), part.column(0).take(pa.array(text)), pa.array(first << 32 | last)],
-                    names=["run", "id", "place"],
+                    [pa.array(run.view(np.int64)), *own, pa.array(first << 32 | last)], names=["run", *keys, "place"]
                 )
 
-    rows = df.select(F.col(id_column).cast("long").alias("id"), text_column)
-    return rows.mapInArrow(hash_runs, "run long, id long, place long")
+    schema = ", ".join(f"{name} long" for name in ("run", *keys, "place"))
+    return rows.select(text_column, *keys).mapInArrow(hash_runs, schema)
 
 
 def remove_repeated_passages(
@@ -171,27 +171,35 @@ def remove_repeated_passages(
     is found, and all of it goes but a few words at its edges where these are not
     the edges of sentences.  Shorter ones go if they hold whole parts with
     ``least_words`` words; passages of fewer words are never touched.
-    ``n_removed`` counts the sentences that went in whole or in part.  Ids are whole numbers, and rows that share an id count as one text.
-    Null texts stay null, and texts without repeated passages stay as they are.
+    ``n_removed`` counts the sentences that went in whole or in part.  Ids are whole
+    numbers; rows that share an id are texts of their own, in the order in which
+    they are read.  Null texts stay null, and texts without repeated passages stay
+    as they are.
     """
-    runs = _runs(df, id_column, text_column, least_words)
-    # Runs to look up are stored before each join, so that the join can split the rows of a very frequent run.
+    columns = [c for c in df.columns if c not in ("n_sentences", "n_removed")]
     kept = Intermediates()
+    rows, keys = df.select(*columns, F.col(id_column).cast("long").alias("_id")), ["_id"]
+    if not rows.groupBy("_id").count().filter("count > 1").isEmpty():
+        # Stored, so that every later pass sees the same numbers.
+        rows = kept.store(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+        keys.append("_row")
+    runs = _runs(rows, keys, text_column, least_words)
+    # Runs to look up are stored before each join, so that the join can split the rows of a very frequent run.
     often = kept.store(runs.groupBy("run").count().filter(F.col("count") > 1).select("run"), "frequent-runs")
     repeated = kept.store(runs.join(often, "run"), "repeated-runs")
-    firsts = kept.store(repeated.groupBy("run").agg(F.min(F.struct("id", "place")).alias("kept")), "first-places")
+    firsts = kept.store(repeated.groupBy("run").agg(F.min(F.struct(*keys, "place")).alias("kept")), "first-places")
     # A run that overlaps its own first occurrence goes only from the end of that one on.
-    free = F.when(F.col("id") == F.col("kept.id"), (F.col("kept.place").bitwiseAND(0xFFFFFFFF) + 1) * (1 << 32))
+    same = F.struct(*keys) == F.struct(*[F.col(f"kept.{key}") for key in keys])
+    free = F.when(same, (F.col("kept.place").bitwiseAND(0xFFFFFFFF) + 1) * (1 << 32))
     place = F.greatest(F.col("place"), free + F.col("place").bitwiseAND(0xFFFFFFFF))
     later = (
         repeated.join(firsts, "run")
-        .filter(F.struct("id", "place") != F.col("kept"))
-        .groupBy(F.col("id").alias("_id"))
+        .filter(F.struct(*keys, "place") != F.col("kept"))
+        .groupBy(*keys)
         .agg(F.collect_set(place).alias("_places"))
     )
     later = kept.store(later, "later-places")
     kept.remove(often, repeated, firsts)
-    columns = [c for c in df.columns if c not in ("n_sentences", "n_removed")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,9 +234,4 @@ def remove_repeated_passages(
     fields = [f for f in df.schema.fields if f.name in columns]
     fields = [StructField(f.name, StringType()) if f.name == text_column else f for f in fields]
     schema = StructType([*fields, StructField("n_sentences", LongType()), StructField("n_removed", LongType())])
-    rows = df.select(*columns)
-    return (
-        rows.join(later, rows[id_column].cast("long") == later["_id"], "left")
-        .select(*columns, "_places")
-        .mapInArrow(cut, schema)
-    )
+    return rows.join(later, keys, "left").select(*columns, "_places").mapInArrow(cut, schema)

@@ -117,6 +117,14 @@ def test_repeated_passages_go_without_whole_sentences(spark):
     assert found[900]["text"].split() == ["la"] * 20
 
 
+def test_rows_that_share_an_id_are_texts_of_their_own(spark):
+    rng = random.Random(10)
+    one, two, three = (_prose(rng, 40) + "." for _ in range(3))
+    rows = [(1, f"{one}\n{two}"), (1, f"{one}\n{two}"), (1, three), (2, two)]
+    found = remove_repeated_passages(_docs(spark, rows).coalesce(1), "doc_id", "text").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == [(1, ""), *sorted([(1, f"{one}\n{two}"), (1, three)]), (2, "")]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
