@@ -1,8 +1,9 @@
 """Cheap estimates with stated error bounds, for dashboards over very large fact tables.
 
-Each ends in an aggregation whose per-task state is a fixed-size sketch
-(HyperLogLog++, a quantile summary, Misra-Gries counters), so its memory does
-not grow with the number of distinct values, and only sketches are shuffled.
+Distinct customers and quantiles end in an aggregation whose per-task state is a
+fixed-size sketch (HyperLogLog++, a quantile summary), so its memory does not grow
+with the number of distinct values, and only sketches are shuffled.  Frequent
+products are counted exactly.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dialect import match_key
-from starmart.operators.sketches import frequent_items
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -53,14 +53,18 @@ def order_value_quantiles(fact: DataFrame, quantiles: Sequence[float] = QUANTILE
     )
 
 
-def approx_top_products(sales_lines: DataFrame, support: float = 0.02, epsilon: float = 0.004) -> DataFrame:
-    """Product numbers on at least ``support`` of all lines, found in one pass.
+def approx_top_products(sales_lines: DataFrame, support: float = 0.02) -> DataFrame:
+    """Product numbers on at least ``support`` of all lines that have one, with their exact count ``est_lines``.
 
     Product numbers compare ignoring case and trailing spaces and are reported
-    upper-cased without trailing spaces.  Numbers with a share below
-    ``support - epsilon`` never appear; ``est_lines`` is within ``epsilon`` of
-    all lines of the true count.
+    upper-cased without trailing spaces.  Lines are counted per task before the
+    shuffle, so a very frequent product costs nothing extra.
     """
-    keyed = sales_lines.select(match_key("sls_prd_key").alias("product_number"))
-    found = frequent_items(keyed, "product_number", support, epsilon)
-    return found.select(F.col("value").alias("product_number"), F.col("est_count").alias("est_lines"))
+    keyed = sales_lines.select(match_key("sls_prd_key").alias("product_number")).filter("product_number IS NOT NULL")
+    counts = keyed.groupBy("product_number").agg(F.count(F.lit(1)).alias("lines"))
+    total = counts.agg(F.sum("lines").alias("total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .filter(F.col("lines") >= support * F.col("total"))
+        .select("product_number", F.col("lines").cast("double").alias("est_lines"))
+    )

@@ -57,3 +57,11 @@ def test_top_products_match_exact_shares(spark, sf001):
             assert product not in found
     for product, est in found.items():
         assert abs(est - exact[product]) <= 0.005 * n
+
+
+def test_top_products_are_counted_exactly(spark):
+    # Made-up product numbers: two frequent ones, one just below 2% of all lines, many rare ones.
+    values = ["hot"] * 3000 + ["Warm "] * 100 + ["warm"] * 100 + ["edge"] * 190 + [f"r{i}" for i in range(6610)]
+    lines = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "sls_prd_key string")
+    found = {r.product_number: r.est_lines for r in estimates.approx_top_products(lines).collect()}
+    assert found == {"HOT": 3000, "WARM": 200}
