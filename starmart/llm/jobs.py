@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import fingerprints, html_text, jaccard_join, packing, pieces, span_dedup, token_counts, toxicity, vector_dedup
+from starmart.llm import (
+    fingerprints,
+    html_text,
+    jaccard_join,
+    mixture_packing,
+    packing,
+    pieces,
+    span_dedup,
+    token_counts,
+    toxicity,
+    vector_dedup,
+)
 from starmart.llm import license_scan as license_scanner
 from starmart.llm.shipping import send_code
 
@@ -48,6 +59,13 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def mixed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens that each hold all sources in proportion."""
+    return mixture_packing.pack_mixture(
+        _table(spark, source_dir, "documents"), "doc_id", "text", "source", tokenizer_file("word_bpe_49k.json"), end_id=1
+    )
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from two thirds of the labelled ones.
 

@@ -27,19 +27,23 @@ from starmart.session import materialize
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
-def load_byte_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON file, whose ids follow the order of its merges.
+def byte_characters() -> dict[str, int]:
+    """The byte that each character stands for in the vocabularies of byte-level tokenizer files.
 
-    The file spells bytes as printable characters: those that are printable stand
-    for themselves, the others follow from code point 256 on.
+    Printable bytes stand for themselves, the others follow from code point 256 on.
     """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+@lru_cache(maxsize=2)
+def load_byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a ``tokenizers`` JSON file, whose ids follow the order of its merges."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    value = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    value = byte_characters()
     ranks = {
         bytes(value[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special
     }
