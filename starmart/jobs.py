@@ -20,13 +20,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import checks, estimates, explore, models, reports, trends, value, warehouse
+from starmart.plans import baskets, catalog, checks, deliveries, estimates, explore, models, reports, trends, value, warehouse
 from starmart.plans.gold import Star, build_star
+from starmart.plans.incremental import SalesFeed
 from starmart.plans import silver as silver_plans
 from starmart.plans.silver import build_silver
 from starmart.sources.extracts import extract_path, read_extract, read_extracts
-from starmart.schemas import CRM_PRD_INFO, CRM_SALES_DETAILS, EXTRACTS
-from starmart.session import materialize, new_work_dir
+from starmart.schemas import CRM_PRD_INFO, CRM_SALES_DELIVERIES, CRM_SALES_DETAILS, EXTRACTS
+from starmart.session import list_files, materialize, new_work_dir, shared_dir
 
 # The fixed "as of" date of the published reports and age bands.
 REPORT_DATE = dt.date(2026, 1, 1)
@@ -41,9 +42,7 @@ _loads: dict[tuple, tuple[dict[str, DataFrame], Star]] = {}
 def _load_key(spark: SparkSession, source_dir: str, as_of: dt.date) -> tuple:
     """What identifies a load: the session, the date, and the extract files with their size and time."""
     paths = [extract_path(source_dir, name) for name in EXTRACTS]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    files = listing.select("path", "length", "modificationTime").collect()
-    return (spark.sparkContext.applicationId, as_of, frozenset(tuple(f) for f in files))
+    return (spark.sparkContext.applicationId, as_of, frozenset(file for path in paths for file in list_files(spark, path)))
 
 
 def load(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> tuple[dict[str, DataFrame], Star]:
@@ -426,35 +425,44 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loads and profiles.
 
 
-def _new_warehouse(spark: SparkSession) -> warehouse.Warehouse:
-    """A warehouse with databases of its own, so that jobs never move published tables."""
-    root = new_work_dir(spark, "warehouse")
-    run = root.rpartition("-")[2]
-    return warehouse.Warehouse(spark, root, {layer: f"{layer}_{run}" for layer in warehouse.LAYERS})
+def _warehouse(spark: SparkSession) -> warehouse.Warehouse:
+    """The warehouse under the session's shared folder, published as ``bronze``, ``silver`` and ``gold``."""
+    return warehouse.Warehouse(spark, f"{shared_dir(spark)}/starmart/warehouse")
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the six extracts into a new warehouse's bronze layer; one audit row per table."""
-    return warehouse.load_bronze(_new_warehouse(spark), source_dir)
+    """Load the six extracts into the bronze layer; one audit row per table."""
+    return warehouse.load_bronze(_warehouse(spark), source_dir)
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load bronze, then cleanse it into silver; the silver audit rows."""
-    target = _new_warehouse(spark)
+    target = _warehouse(spark)
     warehouse.load_bronze(target, source_dir)
     return warehouse.load_silver(target, REPORT_DATE)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole load from extracts to the published star and reports; all audit rows."""
-    return warehouse.build_warehouse(_new_warehouse(spark), source_dir, REPORT_DATE)
+    return warehouse.build_warehouse(_warehouse(spark), source_dir, REPORT_DATE)
+
+
+def gold_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then list what its gold columns hold."""
+    target = _warehouse(spark)
+    warehouse.build_warehouse(target, source_dir, REPORT_DATE)
+    return catalog.gold_catalog(spark, {table: target.table_name("gold", table) for table in warehouse.GOLD_TABLES})
 
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, then list its tables with row counts."""
-    target = _new_warehouse(spark)
+    """Build a warehouse of its own, list its tables with row counts, and take it out of the catalog."""
+    root = new_work_dir(spark, "warehouse")
+    run = root.rpartition("-")[2]
+    target = warehouse.Warehouse(spark, root, {layer: f"{layer}_{run}" for layer in warehouse.LAYERS})
     warehouse.build_warehouse(target, source_dir, REPORT_DATE)
-    return warehouse.table_inventory(target)
+    inventory = materialize(warehouse.table_inventory(target), "table-inventory")
+    target.drop_layers()
+    return inventory
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -529,3 +537,36 @@ def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly sales, cost and margin per product number."""
     sales = silver_plans.silver_sales(_raw_sales(spark, source_dir))
     return value.product_margins(sales, _raw_products(spark, source_dir))
+
+
+# Deliveries of sales lines, and what customers buy together.
+
+
+def _deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_extract(spark, extract_path(source_dir, "crm_sales_deliveries"), CRM_SALES_DELIVERIES)
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the sales fact, then apply every delivery of new, corrected and deleted lines to it."""
+    star = _star(spark, source_dir)
+    location = new_work_dir(spark, "sales-feed")
+    run = location.rpartition("-")[2]
+    feed = SalesFeed(spark, f"fact_sales_{run}", f"sales_line_versions_{run}", location, star.products, star.customers)
+    feed.publish_initial(star.fact_sales)
+    feed.apply_pending(_deliveries(spark, source_dir))
+    return feed.read()
+
+
+def late_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of every delivery that arrived after lines with newer order dates."""
+    return deliveries.late_sales_lines(_deliveries(spark, source_dir))
+
+
+def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines or amounts differ between extract, silver and fact."""
+    return deliveries.reconcile_sales(_raw_sales(spark, source_dir), _star(spark, source_dir).fact_sales)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often in the same order, per product."""
+    return baskets.products_bought_together(_raw_sales(spark, source_dir))

@@ -9,6 +9,7 @@ otherwise the join is shuffled and adaptive execution splits hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -147,18 +148,20 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
     return assign_surrogate_keys(product_rows(products, categories), ["start_date", "product_number"], "product_key")
 
 
-def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
+def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keep: Sequence[str] = ()) -> DataFrame:
     """Sales lines with surrogate keys and the customer's country; every line is kept.
 
     Product numbers match ignoring case and trailing spaces, customers by id.
     A line pairs with every dimension row of its natural key, so a repeated
     natural key multiplies the line; no match leaves a NULL key.  Each join
     broadcasts the dimension when it is small and otherwise splits off the
-    hot keys (``operators.joins.left_join_split_hot``).
+    hot keys (``operators.joins.left_join_split_hot``).  Columns of ``sales`` named in
+    ``keep`` come first in the result.
     """
     prod = products.df.select(match_key("product_number").alias("_pk"), "product_key")
     cust = customers.df.select(F.col("customer_id").alias("_ck"), "customer_key", "country")
     lines = sales.select(
+        *keep,
         "sls_ord_num",
         match_key("sls_prd_key").alias("_pk"),
         F.col("sls_cust_id").alias("_ck"),
@@ -172,6 +175,7 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
     with_product = left_join_split_hot(lines, prod, "_pk", products.approx_bytes)
     joined = left_join_split_hot(with_product, cust, "_ck", customers.approx_bytes)
     return joined.select(
+        *keep,
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",

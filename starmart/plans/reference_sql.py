@@ -2,7 +2,7 @@
 
 Each ``sql/<query>.sql`` file states in plain SQL (DuckDB dialect) what the
 query of the same name returns, over the six raw extracts registered as views
-under their extract names.  ``star_schema.sql`` rebuilds silver, gold and both
+under their extract names (some also read the sales deliveries or events).  ``star_schema.sql`` rebuilds silver, gold and both
 reports as common table expressions, and every query file is appended to it.
 A query file may start with its own common table expressions, followed by a
 ``-- query`` line.

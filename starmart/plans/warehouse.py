@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from starmart.plans.catalog import GOLD_COLUMNS, column_list, describe_columns
 from starmart.plans.gold import build_star
 from starmart.plans.reports import customer_report, product_report
 from starmart.plans.silver import SILVER_TABLES, build_silver
@@ -63,6 +64,17 @@ class LoadError(RuntimeError):
 T = TypeVar("T")
 
 
+def publish_table(spark: SparkSession, name: str, path: str, descriptions: dict[str, str] | None = None) -> None:
+    """Point catalog table ``name`` at the Parquet files in ``path``, creating it on first use."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        describe_columns(spark, name, descriptions or {})
+    else:
+        columns = column_list(spark.read.parquet(path), descriptions or {})
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+
+
 @dataclass
 class Warehouse:
     """Where a warehouse lives: a root folder and the catalog database of each layer."""
@@ -100,13 +112,14 @@ class Warehouse:
             self.publish(layer, table, path)
 
     def publish(self, layer: str, table: str, path: str) -> None:
-        """Point the catalog table at ``path`` (created on first use)."""
-        name = self.table_name(layer, table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        """Point the catalog table at ``path`` (created on first use); gold columns are described."""
+        descriptions = GOLD_COLUMNS.get(table, {}) if layer == "gold" else {}
+        publish_table(self.spark, self.table_name(layer, table), path, descriptions)
+
+    def drop_layers(self) -> None:
+        """Take the three databases and their tables out of the catalog; the files stay."""
+        for layer in LAYERS:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.databases[layer]} CASCADE")
 
 
 @dataclass
@@ -151,8 +164,9 @@ class _Run:
     def publish_pending(self) -> None:
         """Publish every table this run wrote, in load order, or none of them.
 
-        If one cannot be published, those before it are pointed back at what they
-        held, and the failure is audited.
+        If one cannot be published, it and those before it are pointed back at what they
+        held.  A table that cannot be pointed back is audited as ``not restored`` and does
+        not keep the others from it; the failure itself is always audited.
         """
         before: list[tuple[str, str, str | None]] = []
         for layer, table in self.pending:
@@ -162,12 +176,20 @@ class _Run:
                 self.warehouse.publish(layer, table, self._path(layer, table))
             except Exception as exc:
                 for earlier in reversed(before):
-                    self.warehouse.restore(*earlier)
+                    self._restore(*earlier)
                 error = f"{type(exc).__name__}: {exc}"
                 self.record(layer, table, None, time.monotonic() - started, error)
                 self._fail(layer, table, error)
         self.pending = []
 
+    def _restore(self, layer: str, table: str, path: str | None) -> None:
+        started = time.monotonic()
+        try:
+            self.warehouse.restore(layer, table, path)
+        except Exception as exc:
+            error = f"not restored to {path}: {type(exc).__name__}: {exc}"
+            self.record(layer, table, None, time.monotonic() - started, error)
+
     def _store(self, layer: str, table: str, build: Callable[[], DataFrame]) -> tuple[int | None, str | None, float]:
         """Write one table to its run folder; returns (rows, error, seconds)."""
         started = time.monotonic()

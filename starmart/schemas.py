@@ -7,7 +7,9 @@ Integer columns are ``bigint`` so that sums and products never overflow.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -52,6 +54,29 @@ CRM_SALES_DETAILS = _schema(
     ("sls_price", LongType()),
 )
 
+# Sales lines as a feed of dated deliveries: new lines, corrections and deletions.
+CRM_SALES_DELIVERIES = StructType(
+    [
+        *_schema(
+            ("dlv_date", DateType()),
+            ("line_id", LongType()),
+            ("line_version", LongType()),
+            ("is_deleted", BooleanType()),
+        ).fields,
+        *CRM_SALES_DETAILS.fields,
+    ]
+)
+
+# What users did in the web shop.
+EVENTS = _schema(
+    ("event_id", LongType()),
+    ("ts", TimestampNTZType()),
+    ("user_id", LongType()),
+    ("event_type", StringType()),
+    ("value", DoubleType()),
+    ("props", StringType()),
+)
+
 ERP_CUST_AZ12 = _schema(
     ("cid", StringType()),
     ("bdate", DateType()),

@@ -26,6 +26,17 @@ def build_session(master: str | None = None, app_name: str = "starmart", **conf:
     return builder.getOrCreate()
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of every file at or under ``path``, on any file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listing = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    files = []
+    while listing.hasNext():
+        file = listing.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return files
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and materialised tables.
 

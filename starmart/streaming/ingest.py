@@ -17,18 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.silver import cleanse_sales
 from starmart.schemas import CRM_SALES_DETAILS, LOAD_TIME_COLUMN
+from starmart.sources.extracts import bind_by_position
 
 
 def read_sales_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Sales lines arriving as extract files in ``source``, typed by the declared schema."""
-    reader = spark.readStream.schema(CRM_SALES_DETAILS).format(fmt)
+    """Sales lines arriving as extract files in ``source``, bound by position to the declared schema.
+
+    Parquet files are read under the column names of those already there, so a renamed
+    column lands in its place; later files must have the same names.
+    """
+    schema = spark.read.parquet(source).schema if fmt == "parquet" else CRM_SALES_DETAILS
+    reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("quote", "\u0000").option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return bind_by_position(reader.load(source), CRM_SALES_DETAILS)
 
 
 def start_sales_ingest(

@@ -63,8 +63,8 @@ def scratch(tmp_path) -> str:
 
 
 def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the six raw extracts of ``source_dir`` as views."""
+    """A DuckDB connection with the raw extracts, sales deliveries and events of ``source_dir`` as views."""
     con = duckdb.connect()
-    for name in EXTRACTS:
+    for name in (*EXTRACTS, "crm_sales_deliveries", "events"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con

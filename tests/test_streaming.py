@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -47,11 +48,12 @@ def test_ingest_applies_every_line_once_across_restarts(spark, scratch):
 
 
 def test_daily_revenue_updates_old_days_and_resumes(spark, scratch):
-    source, table, checkpoint = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp"
+    source, location, checkpoint = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp"
+    table = f"daily_{uuid.uuid4().hex[:8]}"
     for rows in DELIVERIES:
         _deliver(spark, source, rows)
-        update_daily_revenue(spark, source, table, checkpoint, max_files_per_trigger=1)
-    update_daily_revenue(spark, source, table, checkpoint)
+        update_daily_revenue(spark, source, table, location, checkpoint, max_files_per_trigger=1)
+    update_daily_revenue(spark, source, table, location, checkpoint)
     got = read_daily_revenue(spark, table).collect()
     want = daily_revenue(cleanse_sales(_all_lines(spark))).collect()
     assert same_bag(got, want), bag_diff(got, want)

@@ -9,6 +9,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import warehouse
+from starmart.plans.catalog import gold_catalog
 from starmart.schemas import EXTRACTS
 from starmart.sources.extracts import extract_path, read_extract, write_csv_extract
 from tests.helpers import same_bag
@@ -148,6 +149,41 @@ def test_failed_publish_restores_every_table(spark, sf0001, scratch, monkeypatch
     assert [r.table_name for r in failed] == ["fact_sales"] and "x" * 3000 in failed[0].error
 
 
+def test_a_table_that_cannot_be_restored_does_not_keep_others_from_it(spark, sf0001, scratch, monkeypatch):
+    wh = _warehouse(spark, scratch)
+    warehouse.build_warehouse(wh, sf0001, AS_OF)
+    before = _locations(wh)
+    publish = warehouse.Warehouse.publish
+
+    def fails(self, layer, table, path):
+        is_new = path != before.get((layer, table))
+        if (table == "customer_report" and is_new) or (table == "dim_products" and not is_new):
+            raise OSError(f"no access to {table}")
+        publish(self, layer, table, path)
+
+    monkeypatch.setattr(warehouse.Warehouse, "publish", fails)
+    with pytest.raises(warehouse.LoadError, match="customer_report"):
+        warehouse.build_warehouse(wh, sf0001, AS_OF)
+    moved = {table for table, path in _locations(wh).items() if path != before[table]}
+    assert moved == {("gold", "dim_products")}
+    failed = {r.table_name: r.error for r in warehouse.load_audit(wh).filter("status = 'failed'").collect()}
+    assert set(failed) == {"customer_report", "dim_products"}
+    assert before["gold", "dim_products"] in failed["dim_products"]
+
+
+def test_gold_columns_stay_described_when_the_warehouse_is_rebuilt(spark, sf0001, scratch):
+    wh = _warehouse(spark, scratch)
+    tables = {table: wh.table_name("gold", table) for table in warehouse.GOLD_TABLES}
+    for _ in range(2):
+        warehouse.build_warehouse(wh, sf0001, AS_OF)
+        rows = gold_catalog(spark, tables).collect()
+        assert len(rows) == 64
+        assert [(r.table_name, r.column_name) for r in rows] == [(t, c) for t in tables for c in wh.table("gold", t).columns]
+        assert all(len(r.description) > len(r.column_name) for r in rows)
+        # A table published without descriptions gets them with the next load.
+        spark.sql(f"ALTER TABLE {tables['fact_sales']} ALTER COLUMN price COMMENT 'x'")
+
+
 def test_failed_numbering_is_audited(spark, sf0001, scratch, monkeypatch):
     wh = _warehouse(spark, scratch)
 
@@ -162,16 +198,13 @@ def test_failed_numbering_is_audited(spark, sf0001, scratch, monkeypatch):
     assert set(_locations(wh).values()) == {None}
 
 
-def test_jobs_leave_published_tables_and_see_new_extracts(spark, sf0001, scratch):
-    wh = _warehouse(spark, scratch)
-    warehouse.load_bronze(wh, sf0001)
-    before = wh.location("bronze", "crm_sales_details")
+def test_jobs_publish_by_name_and_see_new_extracts(spark, sf0001, scratch):
     own = f"{scratch}/own"
     for name, schema in EXTRACTS.items():
         read_extract(spark, extract_path(sf0001, name), schema).write.parquet(extract_path(own, name))
     first = jobs.order_count(spark, own).first()[0]
-    jobs.load_bronze(spark, own)
-    assert wh.location("bronze", "crm_sales_details") == before
+    written = {r.table_name: r.rows_written for r in jobs.load_bronze(spark, own).collect()}
+    assert {name: spark.table(f"bronze.{name}").count() for name in EXTRACTS} == written
     # The sales extract is replaced by a hundred of its lines.
     lines = read_extract(spark, extract_path(sf0001, "crm_sales_details"), EXTRACTS["crm_sales_details"]).limit(100)
     lines.write.mode("overwrite").parquet(extract_path(own, "crm_sales_details"))
