@@ -10,6 +10,7 @@ each piece its place in the plan is then parallel work.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.token_counts import load_tokenizer
 from starmart.session import materialize
 
 # How byte-level BPE cuts a text before it joins bytes.
@@ -37,6 +39,10 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+# White space so long that the split pattern would exhaust the regex engine of the fast encoder.
+_LONG_SPACE = re.compile(r"\s{10000}")
+
+
 @lru_cache(maxsize=2)
 def load_byte_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, whose ids follow the order of its merges."""
@@ -70,7 +76,11 @@ def tokenize_pieces(
             rows: list[tuple[int, int, int, int, int, int]] = []
             for row in range(batch.num_rows):
                 text = batch.column(1)[row].as_py() or ""
-                own = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+                if _LONG_SPACE.search(text):
+                    own = load_tokenizer(tokenizer_path).encode(text, add_special_tokens=False).ids
+                else:
+                    own = encoding.encode_to_numpy(text, allowed_special="all")
+                own = np.asarray(own, "<u4").tobytes()
                 ids = memoryview(own + ending)
                 total = len(ids) // 4
                 start, stop = 0, total % capacity or capacity

@@ -53,6 +53,15 @@ def test_token_counts_and_packing_follow_the_tokenizers(spark, tokenizers):
             assert r["ids_crc32"] == zlib.crc32(part)
 
 
+def test_packing_accepts_very_long_white_space(spark, tokenizers):
+    text = "a" + " " * 3_000_000 + "b\n" + "\n" * 1_000_000
+    placed = pack_documents(_docs(spark, [(1, text)]), "doc_id", "text", f"{tokenizers}/byte_bpe_50k.json", 2).collect()
+    ids = [*Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 2]
+    assert sum(r["length"] for r in placed) == len(ids)
+    for r in placed:
+        assert r["ids_crc32"] == zlib.crc32(np.array(ids[r["start"] : r["start"] + r["length"]], "<u4").tobytes())
+
+
 def test_fingerprints_compare_with_the_next_text(spark):
     rows = {r["doc_id"]: r for r in compare_with_edits(_docs(spark, ODD), "doc_id", "text").collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7]
