@@ -27,10 +27,10 @@ class Training:
 
     sample_rows: int = 16_000
     bits: int = 20
-    passes: int = 5
+    passes: int = 3
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 12.0
+    l1: float = 4.0
     l2: float = 1.0
 
 
