@@ -6,6 +6,10 @@ indexed by their prefix in an order that puts rare shingles first, so few texts
 meet; those that do must also agree on their prefixes in two hash orders before
 their whole sets are compared.
 
+What travels with a text grows only as it earns it: first the counts of its shingles
+in a few buckets, which rule out texts that meet by chance; then its shingles cut to a few
+bits, for the prefix filters; and whole sets for the pairs that pass all filters.
+
 Large groups of near copies would still meet in all pairs.  So texts are first
 compared with one text of similar size for each prefix token they share, which links
 most of a group, and then only with texts outside their own group, in blocks of
@@ -30,6 +34,8 @@ from starmart.session import Intermediates
 
 _SLICE_BYTES = 4 << 20
 _CHUNK = 1 << 15
+_MOST_NARROW = 2048
+_COLUMNS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -93,18 +99,44 @@ def _frequency_levels(texts: DataFrame, rule: Likeness) -> np.ndarray:
     return levels
 
 
+def _bucket_counts(tokens: np.ndarray) -> bytes:
+    """How many of the sorted tokens lie in each of 2^k equal ranges, about 16 in each."""
+    bits = min(max(len(tokens) // 16, 1).bit_length() + 1, 16)
+    counts = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """An upper bound of the tokens that one set shares with each of several, from their bucket counts."""
+    bound = np.minimum(left, right).sum(axis=-1, dtype=np.int64)
+    # Full counters say nothing about their true counts.
+    full = ((left == 255) & (right == 255)).any(axis=-1)
+    return np.where(full, np.iinfo(np.int64).max, bound)
+
+
+def _folded(counts: np.ndarray, buckets: int) -> np.ndarray:
+    whole = counts.reshape(*counts.shape[:-1], buckets, -1)
+    return np.where((whole == 255).any(axis=-1), 255, np.minimum(whole.sum(axis=-1, dtype=np.int64), 255)).astype(np.uint8)
+
+
+def _needed(n, m, percent: int):
+    """Tokens that linked sets of these sizes share at least."""
+    return -(-percent * (n + m) // (100 + percent))
+
+
 def _index(texts: DataFrame, rule: Likeness, levels: np.ndarray) -> DataFrame:
     """Set size, a 128-bit digest of the set, and the prefix of rarest shingles of every text."""
     shift = np.uint64(64 - rule.counter_bits)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, counts = [], [], [], []
             for tokens in _sets(batch.column(1), rule.shingle):
                 n = len(tokens)
                 level = levels[(tokens >> shift).astype(np.int64)].astype(np.uint64)
                 order = np.sort((level << np.uint64(56)) | (tokens >> np.uint64(8)))
                 sizes.append(n)
+                counts.append(_bucket_counts(tokens))
                 digests.append((int(mix(tokens, 1).sum().view(np.int64)), int(mix(tokens, 2).sum().view(np.int64))))
                 prefixes.append(order[: n - rule.overlap(n) + 1 if n else 0].view(np.int64))
             first, second = zip(*digests, strict=True) if digests else ((), ())
@@ -117,11 +149,12 @@ def _index(texts: DataFrame, rule: Likeness, levels: np.ndarray) -> DataFrame:
                     pa.array(first, pa.int64()),
                     pa.array(second, pa.int64()),
                     pa.ListArray.from_arrays(bounds, tokens),
+                    pa.array(counts, pa.binary()),
                 ],
-                names=["id", "n", "d1", "d2", "prefix"],
+                names=["id", "n", "d1", "d2", "prefix", "counts"],
             )
 
-    return texts.mapInArrow(index, "id long, n long, d1 long, d2 long, prefix array<long>")
+    return texts.mapInArrow(index, "id long, n long, d1 long, d2 long, prefix array<long>, counts binary")
 
 
 def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
@@ -137,6 +170,20 @@ def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
     return texts.mapInArrow(read, "id long, tokens array<long>")
 
 
+def _short_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
+    """The shingles of every text in hash order, cut to 16 bits each, or 32 for large sets."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = []
+            for tokens in _sets(batch.column(1), rule.shingle):
+                wide = len(tokens) > _MOST_NARROW
+                short.append((tokens >> np.uint64(32 if wide else 48)).astype("<u4" if wide else "<u2").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["id", "short"])
+
+    return texts.mapInArrow(read, "id long, short binary")
+
+
 def _telling_tokens(rows: DataFrame) -> DataFrame:
     """Of all tokens that exactly the same texts share, the smallest: the others bring no new pairs."""
     own = F.xxhash64("id")
@@ -167,55 +214,119 @@ def _with_partners(rows: DataFrame, rule: Likeness, group: str) -> DataFrame:
     return rows.withColumn("band", band).join(met, ["token", "band"]).drop("band")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: Likeness) -> DataFrame:
-    """Those of the stored pairs (``a``, ``b``) whose whole sets are alike enough."""
-    # Only the sets of paired texts are shuffled, by pair, so no text that is in many pairs is a hot key.
+def _plausible(pairs: DataFrame, index: DataFrame, rule: Likeness) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose sizes and bucket counts allow a link."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            columns = (batch.column(k).to_pylist() for k in range(2, 6))
+            for n, m, left, right in zip(*columns, strict=True):
+                left, right = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+                buckets = min(len(left), len(right))
+                bound = _most_shared(_folded(left, buckets), _folded(right, buckets))
+                keep.append(bool(bound >= _needed(n, m, rule.percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    left = index.select(F.col("id").alias("a"), F.col("n").alias("left"), F.col("counts").alias("left_counts"))
+    right = index.select(F.col("id").alias("b"), F.col("n").alias("right"), F.col("counts").alias("right_counts"))
+    similar = 100 * F.least("left", "right") >= rule.percent * F.greatest("left", "right")
+    both = pairs.join(left, "a").join(right, "b").filter(similar)
+    return both.select("a", "b", "left", "right", "left_counts", "right_counts").mapInArrow(check, "a long, b long")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, rule: Likeness, kept: Intermediates) -> DataFrame:
+    """Those of the stored pairs (``a``, ``b``) whose whole sets are alike enough, stored."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = kept.store(_whole_sets(texts.join(broadcast_if_small(paired, 32 * pairs.count()), "id"), rule), "shingle-sets")
+    # Sets are shuffled by pair, so no text that is in many pairs is a hot key.
     left = sets.withColumnsRenamed({"id": "a", "tokens": "left"}).join(pairs, "a")
     right = sets.withColumnsRenamed({"id": "b", "tokens": "right"}).join(pairs, "b")
-    both = left.join(right, ["a", "b"])
     shared = F.size(F.array_intersect("left", "right")).cast("long")
     union = F.size("left") + F.size("right") - shared
-    return both.filter(100 * shared >= rule.percent * union).select("a", "b")
+    alike = left.join(right, ["a", "b"]).filter(100 * shared >= rule.percent * union)
+    links = kept.store(alike.select("a", "b"), "links")
+    kept.remove(sets)
+    return links
 
 
 def _shared(groups: list[np.ndarray]) -> np.ndarray:
-    """How many tokens each two lists have in common, as a matrix product."""
+    """How many tokens each two lists have in common, as a sum of matrix products of bounded size."""
     sizes = [len(g) for g in groups]
     tokens, column, count = np.unique(np.concatenate(groups), return_inverse=True, return_counts=True)
     common = count > 1
     place = np.cumsum(common) - 1
-    held = np.zeros((len(groups), int(common.sum())), np.float32)
-    rows = np.repeat(np.arange(len(groups)), sizes)
     keep = common[column]
-    held[rows[keep], place[column[keep]]] = 1
-    return held @ held.T
-
-
-def _candidates(block: pa.Table, rule: Likeness) -> pa.Table:
-    """Pairs of one block of a token's texts that pass the prefix filters under every order."""
+    rows, column = np.repeat(np.arange(len(groups)), sizes)[keep], place[column[keep]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    total = np.zeros((len(groups), len(groups)), np.float32)
+    for first in range(0, int(common.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + _COLUMNS)))
+        held = np.zeros((len(groups), _COLUMNS), np.float32)
+        held[rows[part], column[part] - first] = 1
+        total += held @ held.T
+    return total
+
+
+def _apart(block: pa.Table, rule: Likeness) -> np.ndarray:
+    """Which two texts of a block may be linked by size, and are not in one group or seen in another block."""
     ids, sizes, group = (block[c].to_numpy() for c in ("id", "n", "component"))
     small, large = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
     passed = (ids[:, None] < ids) & (group[:, None] != group) & (100 * small >= rule.percent * large)
     side = block["side"].to_numpy()
     if block["i"][0].as_py() != block["j"][0].as_py():
         passed &= side[:, None] != side
-    # Texts that share several prefix tokens meet once, at the smallest of them.
-    token = block["token"][0].as_py()
-    marks = [np.array(m) for m in block["marks"].to_pylist()]
-    if passed.any():
-        passed &= _shared([m[m < token] for m in marks]) == 0
+    return passed
+
+
+def _with_plausible_partner(block: pa.Table, rule: Likeness) -> pa.Table:
+    """The rows of a block that some other row may be linked to, by their bucket counts."""
+    passed = _apart(block, rule)
+    sizes = block["n"].to_numpy()
+    counts = [np.frombuffer(c, np.uint8) for c in block["counts"].to_pylist()]
+    widths = np.array([len(c) for c in counts])
+    keep = np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        # Linked sets have as many buckets or twice as many.
+        near = np.flatnonzero((widths == width) | (widths == 2 * width))
+        folded = np.stack([_folded(counts[k], width) for k in near])
+        for nth, k in enumerate(near):
+            others = np.flatnonzero(passed[k, near] | passed[near, k])
+            bound = _most_shared(folded[nth], folded[others])
+            likely = others[bound >= _needed(sizes[k], sizes[near[others]], rule.percent)]
+            keep[near[likely]] = True
+    return block.drop_columns(["counts"]).filter(pa.array(keep))
+
+
+def _numbered(tokens: np.ndarray) -> np.ndarray:
+    """Sorted short tokens with a number among equal ones, so that sets of them intersect like lists."""
+    return (tokens.astype(np.int64) << 24) + np.arange(len(tokens)) - np.searchsorted(tokens, tokens)
+
+
+def _candidates(block: pa.Table, rule: Likeness) -> pa.Table:
+    """Pairs of one block of a token's texts that pass the prefix filters under every order."""
+    passed = _apart(block, rule)
+    ids, sizes = block["id"].to_numpy(), block["n"].to_numpy()
+    wide = sizes > _MOST_NARROW
+    short = [np.frombuffer(t, "<u4" if w else "<u2") for t, w in zip(block["short"].to_pylist(), wide, strict=True)]
+    if not wide.all():
+        short = [t >> np.uint32(16) if w else t for t, w in zip(short, wide, strict=True)]
     # Linked sets differ in at most so many tokens that their prefixes must share the rest.
-    needed = -(-rule.percent * (sizes[:, None] + sizes) // (100 + rule.percent))
-    for order in ("low", "high"):
-        if not passed.any():
-            break
-        prefixes = [np.array(p) for p in block[order].to_pylist()]
-        lengths = np.array([len(p) for p in prefixes])
-        spare = lengths - sizes
-        least = np.minimum.outer(spare, spare) + needed
-        passed &= _shared(prefixes) >= least
+    needed = _needed(sizes[:, None], sizes, rule.percent)
+    lengths = np.minimum(sizes - rule.overlap(sizes) + 65, sizes)
+    least = np.minimum.outer(lengths - sizes, lengths - sizes) + needed
+    for prefixes in ([t[:k] for t, k in zip(short, lengths, strict=True)], [t[-k:] for t, k in zip(short, lengths, strict=True)]):
+        if passed.any():
+            passed &= _shared([_numbered(p) for p in prefixes]) >= least
     a, b = np.nonzero(passed)
-    return pa.table({"a": ids[a], "b": ids[b]})
+    whole = {k: _numbered(short[k]) for k in {*a.tolist(), *b.tolist()}}
+    alike = [
+        len(np.intersect1d(whole[i], whole[j], assume_unique=True)) >= needed[i, j]
+        for i, j in zip(a.tolist(), b.tolist(), strict=True)
+    ]
+    alike = np.array(alike, bool)
+    return pa.table({"a": ids[a[alike]], "b": ids[b[alike]]})
 
 
 def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Likeness = Likeness()) -> DataFrame:
@@ -244,15 +355,9 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
     token_texts, rows = rows, kept.store(_with_partners(telling, rule, "id"), "shared-tokens")
     kept.remove(token_texts)
 
-    involved = rows.select("id").distinct()
-    involved = broadcast_if_small(involved, 16 * involved.count())
-    sets = kept.store(_whole_sets(texts.join(involved, "id"), rule), "shingle-sets")
-
-    near = rows.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"), F.col("n").alias("right")).distinct()
-    near = near.join(copies.select(F.col("first").alias("a"), F.col("n").alias("left")), "a")
-    near = near.filter(100 * F.least("left", "right") >= rule.percent * F.greatest("left", "right"))
-    near = kept.store(near.select("a", "b"), "pairs")
-    links = kept.store(_verified(near, sets, rule), "links")
+    near = rows.filter("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    near = kept.store(_plausible(near, index, rule), "pairs")
+    links = _verified(near, texts, rule, kept)
     kept.remove(near)
     groups = connected_components(links)
 
@@ -262,25 +367,24 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
     )
     grouped = kept.store(_with_partners(grouped, rule, "component").drop("least"), "open-tokens")
     open_tokens = grouped.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / rule.block_rows).alias("blocks"))
-    marks = rows.groupBy("id").agg(F.collect_list("token").alias("marks"))
-    prefix = F.size("tokens") - F.ceil(F.size("tokens") * rule.percent / 100) + 65
-    filters = sets.select(
-        "id",
-        F.slice("tokens", F.lit(1), prefix.cast("int")).alias("low"),
-        F.slice(F.reverse("tokens"), F.lit(1), prefix.cast("int")).alias("high"),
-    )
     side = F.pmod(F.xxhash64("id"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     blocks = (
         grouped.join(open_tokens, "token")
         .select("token", "id", "n", "component", side.alias("side"), other.alias("other"))
         .select("token", "id", "n", "component", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
-        .join(marks.join(filters, "id"), "id")
     )
-    further = blocks.groupBy("token", "i", "j").applyInArrow(lambda block: _candidates(block, rule), "a long, b long")
-    further = kept.store(further, "pairs")
-    groups = connected_components(links.unionByName(_verified(further, sets, rule))).withColumnRenamed("node", "first")
-    kept.remove(rows, sets, grouped, further, links)
+    place = ["token", "i", "j"]
+    likely = blocks.join(index.select("id", "counts"), "id").groupBy(*place)
+    likely = likely.applyInArrow(lambda block: _with_plausible_partner(block, rule), blocks.select("id", *(c for c in blocks.columns if c != "id")).schema)
+    likely = kept.store(likely, "likely-tokens")
+    involved = likely.select("id").distinct()
+    short = _short_sets(texts.join(broadcast_if_small(involved, 16 * likely.count()), "id"), rule)
+    further = likely.join(short, "id").groupBy(*place).applyInArrow(lambda block: _candidates(block, rule), "a long, b long")
+    further = kept.store(further.distinct(), "pairs")
+    more = _verified(further, texts, rule, kept)
+    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
+    kept.remove(rows, grouped, likely, further, links, more)
 
     known = copies.join(groups, "first", "left").select("n", "d1", "d2", F.coalesce("component", "first").alias("component"))
     return index.select("id", "n", "d1", "d2").join(known, ["n", "d1", "d2"], "left").select(
