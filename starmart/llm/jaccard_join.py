@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ from starmart.llm.words import mix, scan_words, shingle_hashes, slices
 from starmart.operators.joins import broadcast_if_small
 from starmart.session import Intermediates
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CHUNK = 1 << 15
 _MOST_NARROW = 2048
-_COLUMNS = 1 << 14
+_COLUMNS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,13 @@ def _sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[bounds[k] : bounds[k + 1]])
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with texts in the second column, cut so that neither they nor their sets get large."""
+    for batch in batches:
+        for begin, end in slices(batch.column(1), _SLICE_BYTES):
+            yield batch.slice(begin, end - begin)
+
+
 def _frequency_levels(texts: DataFrame, rule: Likeness) -> np.ndarray:
     """How often shingles occur, as half powers of two, by the first bits of their hash.
 
@@ -129,7 +137,7 @@ def _index(texts: DataFrame, rule: Likeness, levels: np.ndarray) -> DataFrame:
     shift = np.uint64(64 - rule.counter_bits)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, digests, prefixes, counts = [], [], [], []
             for tokens in _sets(batch.column(1), rule.shingle):
                 n = len(tokens)
@@ -159,7 +167,7 @@ def _index(texts: DataFrame, rule: Likeness, levels: np.ndarray) -> DataFrame:
 
 def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [s.view(np.int64) for s in _sets(batch.column(1), rule.shingle)]
             bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             tokens = np.concatenate(sets) if sets else np.zeros(0, np.int64)
@@ -174,7 +182,7 @@ def _short_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
     """The shingles of every text in hash order, cut to 16 bits each, or 32 for large sets."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             short = []
             for tokens in _sets(batch.column(1), rule.shingle):
                 wide = len(tokens) > _MOST_NARROW
@@ -271,7 +279,8 @@ def _shared(groups: list[np.ndarray]) -> np.ndarray:
 
 def _apart(block: pa.Table, rule: Likeness) -> np.ndarray:
     """Which two texts of a block may be linked by size, and are not in one group or seen in another block."""
-    ids, sizes, group = (block[c].to_numpy() for c in ("id", "n", "component"))
+    ids, group = block["id"].to_numpy(), block["component"].to_numpy()
+    sizes = block["n"].to_numpy().astype(np.int32)
     small, large = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
     passed = (ids[:, None] < ids) & (group[:, None] != group) & (100 * small >= rule.percent * large)
     side = block["side"].to_numpy()
@@ -307,7 +316,7 @@ def _numbered(tokens: np.ndarray) -> np.ndarray:
 def _candidates(block: pa.Table, rule: Likeness) -> pa.Table:
     """Pairs of one block of a token's texts that pass the prefix filters under every order."""
     passed = _apart(block, rule)
-    ids, sizes = block["id"].to_numpy(), block["n"].to_numpy()
+    ids, sizes = block["id"].to_numpy(), block["n"].to_numpy().astype(np.int32)
     wide = sizes > _MOST_NARROW
     short = [np.frombuffer(t, "<u4" if w else "<u2") for t, w in zip(block["short"].to_pylist(), wide, strict=True)]
     if not wide.all():
@@ -320,9 +329,9 @@ def _candidates(block: pa.Table, rule: Likeness) -> pa.Table:
         if passed.any():
             passed &= _shared([_numbered(p) for p in prefixes]) >= least
     a, b = np.nonzero(passed)
-    whole = {k: _numbered(short[k]) for k in {*a.tolist(), *b.tolist()}}
+    numbered = lru_cache(maxsize=256)(lambda k: _numbered(short[k]))
     alike = [
-        len(np.intersect1d(whole[i], whole[j], assume_unique=True)) >= needed[i, j]
+        len(np.intersect1d(numbered(i), numbered(j), assume_unique=True)) >= needed[i, j]
         for i, j in zip(a.tolist(), b.tolist(), strict=True)
     ]
     alike = np.array(alike, bool)
