@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from starmart.operators.merge import upsert_table
+from starmart.operators.merge import rebucket_table, upsert_table
 from starmart.plans.silver import read_upserted_customers, silver_customers, upsert_customers
 from starmart.schemas import CRM_CUST_INFO
 from tests.helpers import bag_diff, same_bag
@@ -75,3 +75,15 @@ def test_only_touched_buckets_are_rewritten(spark, scratch):
     newest = {version[b] for b in touched}
     assert sorted(b for b, v in version.items() if v in newest) == sorted(touched)
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == len(version)
+
+
+def test_rebucketing_keeps_all_rows_and_later_merges(spark, scratch):
+    table = f"upsert_test_{uuid.uuid4().hex[:8]}"
+    upsert_customers(spark, table, f"{scratch}/c", spark.createDataFrame(BATCHES[0], CRM_CUST_INFO))
+    before = read_upserted_customers(spark, table).collect()
+    rebucket_table(spark, table, f"{scratch}/c", ["cst_id"], 8)
+    assert same_bag(read_upserted_customers(spark, table).collect(), before)
+    for batch in BATCHES[1:]:
+        upsert_customers(spark, table, f"{scratch}/c", spark.createDataFrame(batch, CRM_CUST_INFO))
+    assert _keyed(read_upserted_customers(spark, table).collect())[1] == ("Lee-Park", D(2022, 1, 1))
+    assert spark.table(table).count() == 3 and spark.table(table).select("_bucket").distinct().count() > 1
