@@ -19,19 +19,23 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import baskets, catalog, checks, deliveries, estimates, explore, models, reports, trends, value, warehouse
+from starmart.plans import baskets, catalog, checks, deliveries, estimates, explore, identity, models, reports, trends, value, warehouse
 from starmart.plans.gold import Star, build_star
 from starmart.plans.incremental import SalesFeed
 from starmart.plans import silver as silver_plans
 from starmart.plans.silver import build_silver
 from starmart.sources.extracts import extract_path, read_extract, read_extracts
-from starmart.schemas import CRM_PRD_INFO, CRM_SALES_DELIVERIES, CRM_SALES_DETAILS, EXTRACTS
+from starmart.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DELIVERIES, CRM_SALES_DETAILS, EXTRACTS
 from starmart.session import list_files, materialize, new_work_dir, shared_dir
 
 # The fixed "as of" date of the published reports and age bands.
 REPORT_DATE = dt.date(2026, 1, 1)
 
+# Customers are scored for ordering again within half a year of this date, so the outcome is in the extracts.
+SCORING_DATE = dt.date(2025, 7, 1)
+
 # Silver tables whose cleansing shuffles (newest record, validity ranges).
 SHUFFLED_SILVER = ("crm_cust_info", "crm_prd_info")
 
@@ -570,3 +574,33 @@ def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five products most often in the same order, per product."""
     return baskets.products_bought_together(_raw_sales(spark, source_dir))
+
+
+# What customers do next, and who they are.
+
+
+def _raw_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_extract(spark, extract_path(source_dir, "crm_cust_info"), CRM_CUST_INFO)
+
+
+def next_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products that most customers buy in their next order, per product."""
+    return baskets.next_purchases(_raw_sales(spark, source_dir), _raw_customers(spark, source_dir))
+
+
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that probably belong to one person."""
+    demographics = _silver(spark, source_dir)["erp_cust_az12"]
+    return identity.duplicate_customers(_raw_customers(spark, source_dir), demographics)
+
+
+def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to order again within 180 days."""
+    sales = _silver(spark, source_dir)["crm_sales_details"]
+    lines = sales.select(
+        F.col("sls_cust_id").alias("customer_id"),
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_order_dt").alias("order_date"),
+    ).filter("order_date IS NOT NULL")
+    known = _raw_customers(spark, source_dir).select(F.col("cst_id").alias("customer_id")).filter("customer_id IS NOT NULL")
+    return models.repurchase_scores(lines.join(known.distinct(), "customer_id", "left_semi"), SCORING_DATE)

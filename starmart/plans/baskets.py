@@ -1,11 +1,13 @@
-"""Products that customers buy together."""
+"""Products that customers buy together, and those they buy next."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dialect import match_key
+from starmart.functions.dialect import match_key, yyyymmdd_to_date
+from starmart.operators.keys import assign_surrogate_keys
+from starmart.session import materialize
 
 # Products of one order that one task combines with as many others.
 BLOCK = 512
@@ -58,3 +60,68 @@ def products_bought_together(sales: DataFrame, partners: int = 5, block: int = B
             (F.col("orders_together").cast("double") * F.col("orders") / expected).alias("lift"),
         )
     )
+
+
+def _blocks(products: str, block: int) -> F.Column:
+    return F.ceil(F.col(products) / block).cast("bigint")
+
+
+def _every(blocks: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+
+
+def next_purchases(
+    sales: DataFrame, customers: DataFrame, within_days: int = 90, partners: int = 5, block: int = BLOCK
+) -> DataFrame:
+    """The products that most customers buy in their next order, for each product number.
+
+    An order is all lines of one order number and known customer, dated by its earliest valid order
+    date; undated orders are left out.  A customer's orders follow each other by date and then order
+    number, and a next order counts up to ``within_days`` later.  A customer counts once per pair of products.
+
+    All orders are numbered in one global order instead of by a window per customer, so a customer
+    with a large share of the orders is spread over many tasks; two orders then follow each other if
+    their numbers do.  The products of very large orders meet in blocks.
+    """
+    known = customers.filter(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("customer_id")).distinct()
+    lines = sales.select(
+        F.col("sls_cust_id").alias("customer_id"),
+        F.col("sls_ord_num").alias("order_number"),
+        match_key("sls_prd_key").alias("product_number"),
+        yyyymmdd_to_date("sls_order_dt").alias("order_date"),
+    ).filter(F.col("product_number").isNotNull())
+    order = ["customer_id", "order_number"]
+    items = materialize(
+        lines.groupBy(*order, "product_number").agg(F.min("order_date").alias("order_date")).join(known, "customer_id", "left_semi"),
+        "order-items",
+    )
+    orders = items.groupBy(*order).agg(F.min("order_date").alias("order_date"), F.count(F.lit(1)).alias("products"))
+    numbered = assign_surrogate_keys(
+        orders.filter(F.col("order_date").isNotNull()), ["customer_id", "order_date", "order_number"], "place"
+    ).df
+
+    following = numbered.select(
+        (F.col("place") - 1).alias("place"),
+        F.col("customer_id").alias("next_customer"),
+        F.col("order_date").alias("next_date"),
+        _blocks("products", block).alias("right"),
+    )
+    steps = (
+        numbered.join(following, "place")
+        .filter((F.col("customer_id") == F.col("next_customer")) & (F.datediff("next_date", "order_date") <= within_days))
+        .select("place", _blocks("products", block).alias("left"), "right")
+    )
+    placed = items.join(numbered.select(*order, "place"), order).select("place", "customer_id", "product_number")
+    own = F.xxhash64("product_number")
+    first = placed.join(steps, "place").select(
+        "place", "customer_id", "product_number", F.pmod(own, "left").alias("i"), _every("right").alias("j")
+    )
+    second = placed.withColumn("place", F.col("place") - 1).join(steps, "place").select(
+        "place", F.col("product_number").alias("next_number"), _every("left").alias("i"), F.pmod(own, "right").alias("j")
+    )
+    went = first.join(second, ["place", "i", "j"]).select("customer_id", "product_number", "next_number").distinct()
+    counts = went.groupBy("product_number", "next_number").agg(F.count(F.lit(1)).alias("customers"))
+    ranked = Window.partitionBy("product_number").orderBy(F.desc("customers"), "next_number")
+    best = counts.withColumn("next_rank", F.row_number().over(ranked)).filter(F.col("next_rank") <= partners)
+    buyers = placed.select("customer_id", "product_number").distinct().groupBy("product_number").agg(F.count(F.lit(1)).alias("buyers"))
+    return best.join(buyers, "product_number").select("product_number", "next_rank", "next_number", "customers", "buyers")

@@ -44,6 +44,12 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+def cleanse_customers(customers: DataFrame) -> DataFrame:
+    """Customer records with trimmed names and decoded marital status and gender; a projection."""
+    trimmed = trim_columns(customers, ["cst_firstname", "cst_lastname"])
+    return decode_codes(decode_codes(trimmed, "cst_marital_status", MARITAL_STATUS), "cst_gndr", CRM_GENDER)
+
+
 def silver_customers(crm_cust_info: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Newest record per customer id; names trimmed; marital status and gender decoded.
 
@@ -51,9 +57,7 @@ def silver_customers(crm_cust_info: DataFrame, loaded_at: dt.datetime | None = N
     The customer key passes unchanged.
     """
     latest = keep_latest(crm_cust_info, ["cst_id"], "cst_create_date")
-    trimmed = trim_columns(latest, ["cst_firstname", "cst_lastname"])
-    decoded = decode_codes(decode_codes(trimmed, "cst_marital_status", MARITAL_STATUS), "cst_gndr", CRM_GENDER)
-    return stamp_load_time(decoded, loaded_at or _now())
+    return stamp_load_time(cleanse_customers(latest), loaded_at or _now())
 
 
 def silver_products(crm_prd_info: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
