@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
+from starmart.operators.components import connected_components
 from starmart.session import materialize
 
 
@@ -28,7 +28,12 @@ _BLOCK_PAIRS = 1 << 22
 
 @dataclass(frozen=True)
 class Index:
-    """Index settings; ``sample_rows`` bounds the vectors that the codebooks are learned from."""
+    """Index settings.
+
+    Codebooks grow with the square root of the rows, so that a cell holds about ``cell_rows`` vectors.
+    ``sample_rows`` bounds the vectors that they are learned from, and so the codewords too: raise it for
+    more than ``cell_rows`` * ``sample_rows`` ** 2 vectors (a hundred billion by default).
+    """
 
     cell_rows: int = 256
     sample_rows: int = 20_000
@@ -73,8 +78,11 @@ class Grid:
 
 def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     book = points[random.choice(len(points), size, replace=False)]
+    block = max(1, _BLOCK_PAIRS * 8 // size)
     for _ in range(12):
-        own = ((book**2).sum(axis=1) - 2 * points @ book.T).argmin(axis=1)
+        length = (book**2).sum(axis=1)
+        blocks = (points[k : k + block] for k in range(0, len(points), block))
+        own = np.concatenate([(length - 2 * part @ book.T).argmin(axis=1) for part in blocks])
         held = np.bincount(own, minlength=size)
         sums = np.zeros_like(book)
         np.add.at(sums, own, points)
@@ -85,7 +93,7 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.
 def learn_grid(sample: np.ndarray, rows: int, threshold: float, index: Index) -> Grid:
     """Codebooks for ``rows`` unit vectors, and the visits that reach the target recall."""
     random = np.random.default_rng(17)
-    size = min(max(1, round(math.sqrt(rows / index.cell_rows))), len(sample), 1024)
+    size = min(max(1, round(math.sqrt(rows / index.cell_rows))), len(sample))
     half = sample.shape[1] // 2
     books = (_codebook(sample[:, :half], size, random), _codebook(sample[:, half:], size, random))
     # Neighbours at exactly the threshold angle, in random directions, are the hardest to meet.
@@ -147,36 +155,12 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": names[linked], "b": labels[linked], "n": counts[linked].astype(np.int64)})
 
 
-def link_near_vectors(
-    df: DataFrame, id_column: str, vector_column: str, threshold: float = 0.95, index: Index = Index()
-) -> DataFrame:
-    """Link vectors with a cosine of at least ``threshold`` and group them.
-
-    Returns one row per vector: id, ``n_links`` (other vectors linked directly),
-    ``component_id`` (smallest id reachable) and ``kept`` (whether that is its
-    own).  Every pair that is found is checked in double precision.  Equal vectors
-    are compared once and counted as often as they occur.  Vectors that are null,
-    zero, of another length than the first of the sample, or hold a null or
-    non-finite component link with nothing.  Ids are unique whole numbers.
-    """
-    rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    usable = rows.filter(sound)
-    distinct = materialize(
-        usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
-    )
+def _links(distinct: DataFrame, rows: int, threshold: float, index: Index) -> DataFrame:
+    """Links among ``rows`` distinct vectors of one length: node ``a``, a node ``b`` of its group, ``n`` links."""
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(index.sample_rows).select("vector").toPandas()["vector"]
-    alone = rows.select(
-        F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
-        F.lit(True).alias("kept"),
-    )
-    if not len(sample):
-        return alone
-    width = len(sample.iloc[0])
-    points = np.stack([v for v in sample if len(v) == width]).astype(np.float64)
+    points = np.stack(sample).astype(np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    grid = learn_grid(points, distinct.count(), threshold, index)
+    grid = learn_grid(points, rows, threshold, index)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,9 +171,7 @@ def link_near_vectors(
             cells = pa.array(list(grid.nearest_cells(vectors).astype(np.int32)), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, cells], names=["vector", "id", "copies", "cells"])
 
-    placed = distinct.filter(F.size("vector") == width).mapInArrow(
-        visit, "vector array<float>, id long, copies long, cells array<int>"
-    )
+    placed = distinct.mapInArrow(visit, "vector array<float>, id long, copies long, cells array<int>")
     placed = materialize(placed, "placed-vectors")
     # Crowded cells are compared in blocks: each visitor block meets each resident block.
     homes = placed.groupBy(F.col("cells")[0].alias("cell")).agg(F.count(F.lit(1)).alias("residents"))
@@ -211,12 +193,38 @@ def link_near_vectors(
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("left") - 1)).alias("i"),
         F.pmod(F.xxhash64("id"), "right").alias("j"),
     )
-    found = materialize(
+    return materialize(
         visitors.unionByName(residents)
         .groupBy("cell", "i", "j")
         .applyInArrow(lambda cell: _compare(cell, threshold), "a long, b long, n long"),
         "vector-links",
     )
+
+
+def link_near_vectors(
+    df: DataFrame, id_column: str, vector_column: str, threshold: float = 0.95, index: Index = Index()
+) -> DataFrame:
+    """Link vectors with a cosine of at least ``threshold`` and group them.
+
+    Returns one row per vector: id, ``n_links`` (other vectors linked directly),
+    ``component_id`` (smallest id reachable) and ``kept`` (whether that is its
+    own).  Every pair that is found is checked in double precision.  Equal vectors
+    are compared once and counted as often as they occur.  Vectors that are null,
+    zero, or hold a null or non-finite component link with nothing.  Vectors of
+    different lengths are never linked: each length has an index of its own.
+    Ids are unique whole numbers.
+    """
+    rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable = rows.filter(sound)
+    distinct = materialize(
+        usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
+    )
+    found = df.sparkSession.createDataFrame([], "a long, b long, n long")
+    for length in distinct.groupBy(F.size("vector").alias("length")).count().filter("count > 1").collect():
+        same = distinct.filter(F.size("vector") == length["length"])
+        found = found.unionByName(_links(same, length["count"], threshold, index))
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "id")
     known = distinct.join(links, "id", "left").join(groups, "id", "left").select(

@@ -9,7 +9,6 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from starmart.llm import toxicity
-from starmart.llm.components import connected_components
 from starmart.llm.fingerprints import compare_with_edits
 from starmart.llm.html_text import extract_main_text
 from starmart.llm.jaccard_join import Likeness, link_similar_texts
@@ -149,13 +148,6 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(counted.values()) >= 0.98 * links.sum() and all(counted[k] <= n for k, n in enumerate(links))
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(k + 1, k) for k in range(1, 40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (200, 201), (200, 201)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    expected = {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 120)} | {200: 200, 201: 200}
-    assert {r["node"]: r["component"] for r in found} == expected
-
-
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(7)
     rows = [(k, _prose(rng, 40) + (" awful" if k % 4 == 0 else "")) for k in range(600)] + [(1000, None), (1001, "")]
@@ -178,3 +170,12 @@ def test_scans_keep_odd_rows(spark, tokenizers):
     assert len(decoded) == 8 and all(r["same"] for r in decoded.values())
     pages = spark.createDataFrame([(1, None, None), (1, "u", "<p>A</p>")], "page_id long, url string, html string")
     assert {(r["text"], r["n_chars"]) for r in extract_main_text(pages, "page_id", "url", "html").collect()} == {("", 0), ("A", 1)}
+
+
+def test_vectors_link_within_each_length(spark):
+    near = [[1.0, 0.0, 0.0, 0.01 * k] for k in range(4)]
+    rows = [(0, [1.0]), (1, [2.0]), (2, [1.0, 0.0, 0.0]), *((10 + k, v) for k, v in enumerate(near)), (20, []), (21, [1.0, 0.0])]
+    for some_rows in (rows, rows[::-1]):
+        df = spark.createDataFrame(some_rows, "vec_id long, v array<double>")
+        found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link_near_vectors(df, "vec_id", "v").collect()}
+        assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 20: (0, 20), 21: (0, 21)} | {10 + k: (3, 10) for k in range(4)}
