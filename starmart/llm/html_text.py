@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,36 +50,61 @@ _MARKS = set(
     "overlay subscribe subscription newsletter signup login search widget pagination pager toolbar contentinfo "
     "complementary".split()
 )
+# Words that also name a part of the article itself, as in ``entry-header``.
+_PLACES = {"header", "masthead", "banner", "sidebar"}
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 _SPACE = re.compile(r"\s+")
 _MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 
 
-def _mark(named: str) -> str:
+def _mark(named: str, in_article: bool) -> str:
     """How a class, id or role marks a part: ``plain`` (``cookie-notice``), ``compound`` (``has-sidebar``) or not."""
-    tokens = [[w.lower() in _MARKS for w in _MARK_WORDS.findall(token)] for token in named.split()]
-    if any(t and all(t) for t in tokens):
+    tokens = [[w.lower() for w in _MARK_WORDS.findall(token)] for token in named.split()]
+    if any(words and _MARKS.issuperset(words) for words in tokens):
         return "plain"
-    return "compound" if any(map(any, tokens)) else ""
+    marks = _MARKS - _PLACES if in_article else _MARKS
+    return "" if all(marks.isdisjoint(words) for words in tokens) else "compound"
+
+
+class _Open(NamedTuple):
+    """An open element, with what its enclosing elements say about text in it."""
+
+    tag: str = ""
+    number: int = 0
+    path: int = 0
+    other: bool = False  # never part of an article
+    marked: int = 0  # innermost marked element
+    in_article: bool = False
+    named: bool = False  # inside an article, main or h1
+    part: int = 0  # innermost element that can hold an article
+    scope: int = 0  # place of the innermost scope among the open elements
+    block_tag: str = ""  # innermost element that is not inline
+    block_path: int = 0
+    block: int = 0
 
 
 class _Page(HTMLParser):
-    """Text blocks of a page with their path and enclosing elements; the marks of ``lifted`` elements do not count."""
+    """Text blocks of a page with their path and enclosing elements; the marks of ``lifted`` elements do not count.
+
+    Every tag takes the same time however many elements are open, so unclosed tags do no harm.
+    """
 
     def __init__(self, lifted: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lifted = lifted
         self.marks: dict[int, str] = {}
+        self.around: dict[int, int] = {}  # the marked element around each marked element
         self.marked_chars: dict[int, int] = defaultdict(int)  # text left out for the mark of each element
         self.left_out = 0
         self.holders: set[int] = set()  # marked elements around an article or main
         self.named = False  # whether an article, main or h1 has text that is not left out
-        # tag, number, path, other, marked elements
-        self.open: list[tuple[str, int, str, bool, tuple[int, ...]]] = [("", 0, "", False, ())]
-        self.parent = [0]
+        self.open = [_Open()]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag stands among the open elements
+        self.paths: dict[tuple[int, str], int] = {}
+        self.parent = [0]  # the element around each element, inline ones aside
         self.tags = [""]
-        self.blocks: list[tuple[int, str, str]] = []  # innermost part, path, text
+        self.blocks: list[tuple[int, int, str]] = []  # innermost part, path, text
         self.prose: set[int] = set()  # blocks that are paragraphs or headings, or have punctuation
         self.headed: set[int] = set()
         self._text: list[str] = []
@@ -88,14 +114,27 @@ class _Page(HTMLParser):
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         self._text.clear()
         if text:
-            part = next(n for tag, n, *_ in reversed(self.open) if tag in _PARTS or not n)
-            if self._place[0] in _PARAGRAPHS or _PUNCTUATION.search(text):
+            if self._place.block_tag in _PARAGRAPHS or _PUNCTUATION.search(text):
                 self.prose.add(len(self.blocks))
-            self.blocks.append((part, self._place[2], text))
+            self.blocks.append((self.open[-1].part, self._place.block_path, text))
 
-    def _close(self, at: int) -> None:
-        if any(tag not in _INLINE for tag, *_ in self.open[at:]):
+    def finish(self) -> None:
+        """End the page and add the text of marked elements to the marked elements around them."""
+        self.close()
+        self.flush()
+        for number in sorted(self.around, reverse=True):
+            if self.around[number] and self.marked_chars[number]:
+                self.marked_chars[self.around[number]] += self.marked_chars[number]
+
+    def _close_last(self, tags: set[str], through_scopes: bool = False) -> None:
+        """Close the last open element of ``tags``, if no scope stands between."""
+        at = max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+        if not at or (self.open[-1].scope > at and not through_scopes):
+            return
+        if any(element.tag not in _INLINE for element in self.open[at:]):
             self.flush()
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,53 +145,57 @@ class _Page(HTMLParser):
         if tag not in _INLINE:
             self.flush()
             # A block ends an open paragraph, and list items and cells end their like.
-            closes = _CLOSES.get(tag, set()) | {"p"}
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] in closes:
-                    self._close(at)
-                    break
-                if self.open[at][0] in _SCOPES:
-                    break
-        _, above, path, other, marked = self.open[-1]
+            self._close_last(_CLOSES.get(tag, set()) | {"p"})
+        above = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" for k, _ in attrs)
-        in_article = any(t == "article" for t, *_ in self.open)
-        other = other or tag in _OTHER or hidden or (tag == "header" and not in_article)
-        number = len(self.parent)
-        mark = _mark(named) if named and tag not in ("html", "body", "article", "main") else ""
+        other = above.other or tag in _OTHER or hidden or (tag == "header" and not above.in_article)
+        number, marked = len(self.parent), above.marked
+        mark = _mark(named, above.in_article) if named and tag not in ("html", "body", "article", "main") else ""
         if mark and number not in self.lifted:
             self.marks[number] = mark
-            marked = (*marked, number)
+            self.around[number] = marked
+            marked = number
         if tag in ("article", "main") and not other:
-            self.holders.update(marked)
-        self.parent.append(above)
+            holder = marked
+            while holder and holder not in self.holders:
+                self.holders.add(holder)
+                holder = self.around[holder]
+        self.parent.append(above.block)
         self.tags.append(tag)
-        self.open.append((tag, number, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", other, marked))
+        path = self.paths.setdefault((above.path, f"{tag}.{named}"), len(self.paths) + 1)
+        inline = tag in _INLINE
+        self.places[tag].append(len(self.open))
+        self.open.append(
+            _Open(
+                tag, number, path, other, marked,
+                in_article=above.in_article or tag == "article",
+                named=above.named or tag in ("article", "main", "h1"),
+                part=number if tag in _PARTS else above.part,
+                scope=len(self.open) if tag in _SCOPES else above.scope,
+                block_tag=above.block_tag if inline else tag,
+                block_path=above.block_path if inline else path,
+                block=above.block if inline else number,
+            )
+        )
         if tag == "h1" and not other and not marked:
             self.headed.add(number)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._close(at)
-                return
-            if self.open[at][0] in _SCOPES and tag not in _SCOPES:
-                return
+        self._close_last({tag}, through_scopes=tag in _SCOPES)
 
     def handle_data(self, data: str) -> None:
-        _, _, _, other, marked = self.open[-1]
-        if other:
+        place = self.open[-1]
+        if place.other:
             return
-        if marked:
+        if place.marked:
             size = len(data.strip())
             self.left_out += size
-            for number in marked:
-                self.marked_chars[number] += size
+            self.marked_chars[place.marked] += size
         else:
-            if not self.named and data.strip():
-                self.named = any(tag in ("article", "main", "h1") for tag, *_ in self.open)
+            self.named = self.named or (place.named and bool(data.strip()))
             if not self._text:
-                self._place = next(o for o in reversed(self.open) if o[0] not in _INLINE)
+                self._place = place
             self._text.append(data)
 
 
@@ -174,8 +217,7 @@ def _read(html: str) -> _Page:
     while True:
         page = _Page(lifted)
         page.feed(html)
-        page.close()
-        page.flush()
+        page.finish()
         wrapper = _wrapper(page)
         if wrapper is None:
             return page
@@ -187,9 +229,9 @@ def main_text(html: str) -> str:
     page = _read(html)
     if not page.blocks:
         return ""
-    chars: dict[str, int] = defaultdict(int)
-    marks: dict[str, int] = defaultdict(int)
-    pieces: dict[str, int] = defaultdict(int)
+    chars: dict[int, int] = defaultdict(int)
+    marks: dict[int, int] = defaultdict(int)
+    pieces: dict[int, int] = defaultdict(int)
     for _, path, text in page.blocks:
         chars[path] += len(text)
         marks[path] += len(_PUNCTUATION.findall(text))
@@ -200,12 +242,16 @@ def main_text(html: str) -> str:
     votes: dict[int, float] = defaultdict(float)
     prose: dict[int, int] = defaultdict(int)
     for at, ((part, _, text), value) in enumerate(zip(page.blocks, smooth, strict=True)):
-        while value >= threshold:
+        if value >= threshold:
             votes[part] += len(text)
             prose[part] += at in page.prose
-            if not part:
-                break
-            part = page.parent[part]
+    # Enclosing elements have smaller numbers, so each passes on the votes of all that it holds.
+    children: dict[int, list[int]] = defaultdict(list)
+    for part in range(len(page.parent) - 1, 0, -1):
+        if part in votes:
+            votes[page.parent[part]] += votes[part]
+            prose[page.parent[part]] += prose[part]
+            children[page.parent[part]].append(part)
     # Go down to the smallest part that still holds most of the article and its heading, or to an article or main
     # with most of it.  On pages without either, nothing above the threshold stays behind.
     articles = [n for n in votes if page.tags[n] in ("article", "main") and votes[n] >= 0.8 * votes[0]]
@@ -216,18 +262,16 @@ def main_text(html: str) -> str:
         chain.add(inmost)
     best = 0
     while page.tags[best] not in ("article", "main"):
-        inner = [n for n, size in votes.items() if n and page.parent[n] == best and page.tags[n] in _PARTS]
+        inner = [n for n in children[best] if page.tags[n] in _PARTS]
         inner = [n for n in inner if votes[n] >= 0.8 * votes[best] and (n in chain if chain else prose[n] == prose[best])]
         if not inner:
             break
         best = inner[0]
 
-    def inside(part: int) -> bool:
-        while part and part != best:
-            part = page.parent[part]
-        return part == best
-
-    return "\n".join(text for part, _, text in page.blocks if inside(part))
+    inside = [best == 0]
+    for part in range(1, len(page.parent)):
+        inside.append(part == best or inside[page.parent[part]])
+    return "\n".join(text for part, _, text in page.blocks if inside[part])
 
 
 def extract_main_text(df: DataFrame, id_column: str, url_column: str, html_column: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import random
 import re
 from collections import Counter, defaultdict
@@ -164,3 +165,17 @@ def test_vectors_visit_as_many_cells_as_the_recall_needs():
     there, back = grid.nearest_cells(points), grid.nearest_cells(near)
     assert 256 < grid.visits < 6400
     assert ((there == back[:, :1]) | (back == there[:, :1])).any(axis=1).mean() > 0.985
+
+
+def test_titles_in_marked_headers_stay_and_comments_go():
+    body = "<p>" + "A long paragraph, with commas, of the article. " * 5 + "</p>"
+    page = f"<body><article><header class='entry-header'><h1>Title</h1></header>{body}<div class='comments-area'><p>Nice, thanks.</p></div></article></body>"
+    assert main_text(page).split("\n") == ["Title", ("A long paragraph, with commas, of the article. " * 5).strip()]
+
+
+@pytest.mark.parametrize("tag", ["font", "div", "div class='ad'", "p"])
+def test_unclosed_tags_take_time_in_proportion(tag):
+    began = time.process_time()
+    text = main_text("<body><article><p>First, a line.</p></article>" + f"<{tag}>word, </b></i>" * 50_000)
+    assert "word," in text or "First, a line." in text
+    assert time.process_time() - began < 20
