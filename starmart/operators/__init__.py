@@ -1 +1 @@
-"""Reusable DataFrame operators: cleansing, versioning, keys, joins, quality checks, sketches and merges."""
+"""Reusable DataFrame operators: cleansing, versioning, keys, joins, quality checks, linked groups and merges."""

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starmart.operators.sketches import frequent_items
-
 # Largest table, in bytes of raw column data, that starmart broadcasts to every
 # executor.  Override with the session setting ``starmart.broadcast.maxBytes``.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
@@ -51,10 +49,10 @@ def measured_bytes(df: DataFrame) -> int:
     return int(df.agg(F.sum(width).alias("bytes")).first()["bytes"] or 0)
 
 
-def _hot_keys(df: DataFrame, key: str, share: float) -> set[str]:
-    # At most 2 / share keys pass the sketch's threshold of share / 2.
-    found = frequent_items(df.select(key), key, support=share, epsilon=share / 2)
-    return {r["value"] for r in found.collect()}
+def hot_keys(df: DataFrame, key: str, share: float) -> set[str]:
+    """Values of ``key``, as text, that hold at least ``share`` of all rows: at most 1 / ``share`` of them."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).cast("string").alias("value")).count()
+    return {r["value"] for r in counts.filter(F.col("count") >= share * df.count()).collect()}
 
 
 def left_join_split_hot(
@@ -63,13 +61,15 @@ def left_join_split_hot(
     key: str,
     right_bytes: int | None = None,
     hot_share: float = HOT_KEY_SHARE,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, key, "left")`` that no hot key can gather into one task.
 
     A right side known to be small (``right_bytes``, or when that is not given
     its size measured by ``measured_bytes``, under the broadcast limit) is
     simply broadcast.  Otherwise the keys holding at least ``hot_share`` of either
-    side are found in one bounded pass per side (Misra-Gries summaries):
+    side are found by grouped counts.  ``counted`` can name a cheaper table with about the
+    keys of ``left``, such as the rows before an earlier join.  Then
 
     - keys hot on the left join a broadcast of their few right rows;
     - keys hot only on the right join a broadcast of their few left rows (each
@@ -86,8 +86,8 @@ def left_join_split_hot(
     if right_bytes <= broadcast_limit(left.sparkSession):
         return left.join(F.broadcast(right), key, "left")
 
-    hot_left = _hot_keys(left, key, hot_share)
-    hot_right = _hot_keys(right, key, hot_share) - hot_left
+    hot_left = hot_keys(left if counted is None else counted, key, hot_share)
+    hot_right = hot_keys(right, key, hot_share) - hot_left
     as_text = F.col(key).cast("string")
     hot = sorted(hot_left | hot_right)
     cold = ~as_text.isin(hot) if hot else F.col(key).isNotNull()

@@ -9,8 +9,8 @@ number per partition reaches the driver.
 
 Identical rows are first collapsed with a copy count and re-expanded with a
 copy number, so the sort order is total and range partitions stay balanced
-even when one group of copies holds a large share of the rows.  Very large
-groups of copies are expanded in chunks spread over many tasks.
+even when one group of copies holds a large share of the rows.  Copies are made
+in chunks spread over many tasks.
 """
 
 from __future__ import annotations
@@ -37,23 +37,15 @@ class Keyed:
     approx_bytes: int
 
 
-def _expand_copies(copies: DataFrame, chunk: int) -> DataFrame:
-    few = copies.filter(F.col("_copies") <= chunk).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
-    )
-    many = (
-        copies.filter(F.col("_copies") > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk))))
-        .repartition("_chunk", *[c for c in copies.columns if c != "_copies"])
-        .withColumn(
-            "_copy",
-            F.explode(
-                F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))
-            ),
-        )
-        .drop("_chunk")
-    )
-    return few.unionByName(many).drop("_copies")
+def expand_copies(rows: DataFrame, count: str, number: str, chunk: int = _COPY_CHUNK) -> DataFrame:
+    """Each row as often as its column ``count`` says, with ``number`` counting the copies from 1.
+
+    Copies are made in chunks that are dealt to all tasks, so no task makes all copies of a frequent row.
+    """
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(count) - 1) / chunk))
+    copies = F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col(count), (F.col("_chunk") + 1) * chunk))
+    dealt = rows.withColumn("_chunk", F.explode(chunks)).repartition("_chunk", *rows.columns)
+    return dealt.withColumn(number, F.explode(copies)).drop("_chunk", count)
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str, chunk: int = _COPY_CHUNK) -> Keyed:
@@ -67,7 +59,7 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str, chu
     columns = df.columns
     sort_cols = list(order_by) + [c for c in columns if c not in order_by]
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = _expand_copies(copies, chunk)
+    rows = expand_copies(copies, "_copies", "_copy", chunk)
     order = [F.col(c).asc_nulls_first() for c in sort_cols] + [F.col("_copy").asc()]
     positioned = (
         rows.repartitionByRange(*order)

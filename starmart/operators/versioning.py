@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import expand_copies
+
 
 def derive_validity(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Set ``end`` to the day before the next ``start`` of the same ``key`` (NULL for the last).
@@ -53,6 +55,7 @@ def derive_validity(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     expanded = (
         joined.select(*[copies[c] for c in columns if c != end], F.explode(parts).alias("_part"))
         .filter(F.col("_part.n") > 0)
-        .select("*", F.expr("explode(sequence(1, _part.n))").alias("_copy"))
+        .withColumn("_copies", F.col("_part.n").cast("bigint"))
     )
+    expanded = expand_copies(expanded, "_copies", "_copy")
     return expanded.select([F.col("_part.e").alias(end) if c == end else F.col(c) for c in out_cols])

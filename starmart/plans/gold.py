@@ -173,7 +173,7 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keep: Sequen
         "sls_price",
     )
     with_product = left_join_split_hot(lines, prod, "_pk", products.approx_bytes)
-    joined = left_join_split_hot(with_product, cust, "_ck", customers.approx_bytes)
+    joined = left_join_split_hot(with_product, cust, "_ck", customers.approx_bytes, counted=lines)
     return joined.select(
         *keep,
         F.col("sls_ord_num").alias("order_number"),

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import collections
-
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.operators.sketches import frequent_items
 from starmart.plans import estimates
 
 
@@ -30,20 +27,6 @@ def test_order_value_quantiles_are_actual_values_within_rank_error(spark, sf001)
         assert lowest - 0.01 * n <= target <= highest + 1 + 0.01 * n
 
 
-def test_frequent_items_against_exact_counts(spark):
-    # Made-up keys: one value on 30% of rows, two near the support, many rare ones.
-    values = ["hot"] * 3000 + ["warm"] * 250 + ["edge"] * 90 + [f"r{i}" for i in range(6660)]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "v string").repartition(7)
-    found = {r.value: r.est_count for r in frequent_items(df, "v", support=0.02, epsilon=0.004).collect()}
-    n = len(values)
-    exact = collections.Counter(values)
-    assert "hot" in found and "warm" in found
-    assert "edge" not in found or exact["edge"] >= 0.016 * n
-    for value, est in found.items():
-        assert exact[value] - 0.004 * n <= est <= exact[value]
-        assert exact[value] >= (0.02 - 0.004) * n - 0.004 * n
-
-
 def test_top_products_match_exact_shares(spark, sf001):
     lines = jobs.silver_sales(spark, sf001).filter(F.col("sls_prd_key").isNotNull())
     keyed = lines.select(F.upper(F.rtrim("sls_prd_key")).alias("p"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.operators.joins import left_join_split_hot, measured_bytes
+from starmart.operators.joins import hot_keys, left_join_split_hot, measured_bytes
 from tests.helpers import bag_diff, same_bag
 
 
@@ -36,3 +36,18 @@ def test_measured_bytes_counts_text(spark):
     df = spark.createDataFrame([("ab", 1), ("é", 2), (None, 3)], "s string, n long")
     assert measured_bytes(df) == (2 + 8) + (2 + 8) + (0 + 8)
     assert measured_bytes(df.limit(0)) == 0
+
+
+def test_hot_keys_hold_their_share_of_the_rows(spark):
+    # Made-up keys: one value on 30% of rows, one exactly at the share, one just below it, many rare ones.
+    values = ["hot"] * 3000 + ["edge"] * 200 + ["below"] * 199 + [f"r{i}" for i in range(6551)] + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
+    assert hot_keys(df, "v", 0.02) == {"hot", "edge"}
+    assert hot_keys(df.limit(0), "v", 0.02) == set()
+
+
+def test_hot_keys_counted_on_other_rows_keep_left_join_rows(spark):
+    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 0), (None, 0), ("z", 0)], "k string, lv long")
+    right = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, rv long")
+    got = left_join_split_hot(left, right, "k", right_bytes=1 << 60, counted=left.filter("lv < 3")).select("k", "lv", "rv")
+    assert same_bag(got.collect(), left.join(right, "k", "left").collect())
