@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.operators.joins import hot_keys, left_join_split_hot, measured_bytes
+from starmart.operators.joins import broadcast_if_small, hot_keys, left_join_split_hot, measured_bytes
 from tests.helpers import bag_diff, same_bag
 
 
@@ -51,3 +51,17 @@ def test_hot_keys_counted_on_other_rows_keep_left_join_rows(spark):
     right = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, rv long")
     got = left_join_split_hot(left, right, "k", right_bytes=1 << 60, counted=left.filter("lv < 3")).select("k", "lv", "rv")
     assert same_bag(got.collect(), left.join(right, "k", "left").collect())
+
+
+def test_only_tables_that_the_driver_can_hold_are_broadcast(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2)], "k string, lv long")
+    right = spark.createDataFrame([("a", "x")], "k string, rv string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [
+            left.join(broadcast_if_small(right, mebibytes << 20), "k")._jdf.queryExecution().executedPlan().toString()
+            for mebibytes in (1, 140)
+        ]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
