@@ -37,6 +37,7 @@ _SLICE_BYTES = 2 << 20
 _CHUNK = 1 << 15
 _MOST_NARROW = 2048
 _COLUMNS = 1 << 12
+_MARK_BITS = 25
 
 
 @dataclass(frozen=True)
@@ -165,9 +166,32 @@ def _index(texts: DataFrame, rule: Likeness, levels: np.ndarray) -> DataFrame:
     return texts.mapInArrow(index, "id long, n long, d1 long, d2 long, prefix array<long>, counts binary")
 
 
-def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
+def _slot(column: str) -> F.Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << _MARK_BITS))
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """One bit for each slot that an ``id`` falls in, of the same size for any number of ids."""
+    slots = ids.select(_slot("id").alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(1 << (_MARK_BITS - 6), np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks.view(np.uint8)
+
+
+def _marked(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose third column is a marked slot, in small parts."""
+    for batch in batches:
+        slots = batch.column(2).to_numpy()
+        yield from _parts([batch.filter(pa.array((marks[slots >> 3] >> (slots & 7)) & 1 == 1))])
+
+
+def _whole_sets(texts: DataFrame, marks: np.ndarray, rule: Likeness) -> DataFrame:
+    """The shingles of every marked text.  Some texts share a slot with a marked one and come along."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in _marked(batches, marks):
             sets = [s.view(np.int64) for s in _sets(batch.column(1), rule.shingle)]
             bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             tokens = np.concatenate(sets) if sets else np.zeros(0, np.int64)
@@ -175,21 +199,21 @@ def _whole_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
                 [batch.column(0), pa.ListArray.from_arrays(bounds, tokens)], names=["id", "tokens"]
             )
 
-    return texts.mapInArrow(read, "id long, tokens array<long>")
+    return texts.select("id", "text", _slot("id")).mapInArrow(read, "id long, tokens array<long>")
 
 
-def _short_sets(texts: DataFrame, rule: Likeness) -> DataFrame:
-    """The shingles of every text in hash order, cut to 16 bits each, or 32 for large sets."""
+def _short_sets(texts: DataFrame, marks: np.ndarray, rule: Likeness) -> DataFrame:
+    """The shingles of every marked text in hash order, cut to 16 bits each, or 32 for large sets."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in _marked(batches, marks):
             short = []
             for tokens in _sets(batch.column(1), rule.shingle):
                 wide = len(tokens) > _MOST_NARROW
                 short.append((tokens >> np.uint64(32 if wide else 48)).astype("<u4" if wide else "<u2").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["id", "short"])
 
-    return texts.mapInArrow(read, "id long, short binary")
+    return texts.select("id", "text", _slot("id")).mapInArrow(read, "id long, short binary")
 
 
 def _telling_tokens(rows: DataFrame) -> DataFrame:
@@ -245,8 +269,8 @@ def _plausible(pairs: DataFrame, index: DataFrame, rule: Likeness) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Likeness, kept: Intermediates) -> DataFrame:
     """Those of the stored pairs (``a``, ``b``) whose whole sets are alike enough, stored."""
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = kept.store(_whole_sets(texts.join(broadcast_if_small(paired, 32 * pairs.count()), "id"), rule), "shingle-sets")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = kept.store(_whole_sets(texts, _marks(paired), rule), "shingle-sets")
     # Sets are shuffled by pair, so no text that is in many pairs is a hot key.
     left = sets.withColumnsRenamed({"id": "a", "tokens": "left"}).join(pairs, "a")
     right = sets.withColumnsRenamed({"id": "b", "tokens": "right"}).join(pairs, "b")
@@ -387,8 +411,7 @@ def link_similar_texts(df: DataFrame, id_column: str, text_column: str, rule: Li
     likely = blocks.join(index.select("id", "counts"), "id").groupBy(*place)
     likely = likely.applyInArrow(lambda block: _with_plausible_partner(block, rule), blocks.select("id", *(c for c in blocks.columns if c != "id")).schema)
     likely = kept.store(likely, "likely-tokens")
-    involved = likely.select("id").distinct()
-    short = _short_sets(texts.join(broadcast_if_small(involved, 16 * likely.count()), "id"), rule)
+    short = _short_sets(texts, _marks(likely.select("id")), rule)
     further = likely.join(short, "id").groupBy(*place).applyInArrow(lambda block: _candidates(block, rule), "a long, b long")
     further = kept.store(further.distinct(), "pairs")
     more = _verified(further, texts, rule, kept)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from starmart.llm import toxicity
 from starmart.llm.fingerprints import compare_with_edits
 from starmart.llm.html_text import extract_main_text
-from starmart.llm.jaccard_join import Likeness, link_similar_texts
+from starmart.llm.jaccard_join import Likeness, _marks, _whole_sets, link_similar_texts
 from starmart.llm.license_scan import scan_licenses
 from starmart.llm.packing import pack_documents
 from starmart.llm.pieces import encode_and_decode
@@ -98,6 +98,17 @@ def test_jaccard_groups_equal_brute_force(spark):
     }
 
 
+def test_marked_texts_are_found_without_a_join(spark):
+    rows = [(k, f"made up text number {k}") for k in range(3000)]
+    texts = _docs(spark, rows).toDF("id", "text")
+    marks = _marks(texts.filter("id % 100 = 7").select("id"))
+    assert marks.nbytes == _marks(texts.limit(0).select("id")).nbytes
+    sets = _whole_sets(texts, marks, Likeness())
+    found = {r["id"] for r in sets.collect()}
+    assert set(range(7, 3000, 100)) <= found and len(found) < 40
+    assert "Join" not in sets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_later_passages_go_and_first_ones_stay(spark):
     rng = random.Random(5)
     passage = ". ".join(_prose(rng, 9) for _ in range(7)) + "."
