@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dialect import match_key, yyyymmdd_to_date
+from starmart.operators.joins import left_join_split_hot
 from starmart.operators.keys import assign_surrogate_keys
-from starmart.session import materialize
+from starmart.session import ROWS_PER_TASK, materialize, task_count
 
 # Products of one order that one task combines with as many others.
 BLOCK = 512
 
+# Tasks that share the customers of one product, or of one pair of products.
+SHARES = 16
+
 
 def _pairs(baskets: DataFrame, block: int) -> DataFrame:
     """Every two products of an order once, as (a, b) with a < b.
@@ -66,12 +70,25 @@ def _blocks(products: str, block: int) -> F.Column:
     return F.ceil(F.col(products) / block).cast("bigint")
 
 
-def _every(blocks: str) -> F.Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+def _every(blocks: F.Column) -> F.Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+
+
+def _count_customers(rows: DataFrame, by: list[str], name: str, tasks: int) -> DataFrame:
+    """The distinct customers of each value of ``by``, whose first column decides where the counts end."""
+    share = F.pmod(F.xxhash64("customer_id"), F.lit(SHARES)).alias("_share")
+    dealt = rows.select(*by, "customer_id", share).repartition(tasks, *by, "_share").distinct()
+    shares = dealt.groupBy(*by, "_share").agg(F.count(F.lit(1)).alias(name))
+    return shares.repartition(tasks, by[0]).groupBy(*by).agg(F.sum(name).alias(name))
 
 
 def next_purchases(
-    sales: DataFrame, customers: DataFrame, within_days: int = 90, partners: int = 5, block: int = BLOCK
+    sales: DataFrame,
+    customers: DataFrame,
+    within_days: int = 90,
+    partners: int = 5,
+    block: int = BLOCK,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The products that most customers buy in their next order, for each product number.
 
@@ -82,46 +99,66 @@ def next_purchases(
     All orders are numbered in one global order instead of by a window per customer, so a customer
     with a large share of the orders is spread over many tasks; two orders then follow each other if
     their numbers do.  The products of very large orders meet in blocks.
+
+    Rows are dealt to as many tasks as they need at about ``rows_per_task`` each, so the memory of
+    a task does not grow with the tables.
     """
-    known = customers.filter(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("customer_id")).distinct()
+    spark = sales.sparkSession
+    tasks = task_count(spark, sales.count(), rows_per_task)
     lines = sales.select(
         F.col("sls_cust_id").alias("customer_id"),
         F.col("sls_ord_num").alias("order_number"),
         match_key("sls_prd_key").alias("product_number"),
         yyyymmdd_to_date("sls_order_dt").alias("order_date"),
-    ).filter(F.col("product_number").isNotNull())
+    ).filter(F.col("product_number").isNotNull() & F.col("customer_id").isNotNull())
     order = ["customer_id", "order_number"]
-    items = materialize(
-        lines.groupBy(*order, "product_number").agg(F.min("order_date").alias("order_date")).join(known, "customer_id", "left_semi"),
-        "order-items",
+    product = [*order, "product_number"]
+    items = materialize(lines.repartition(tasks, *product).groupBy(*product).agg(F.min("order_date").alias("order_date")), "order-items")
+    dated = (
+        items.repartition(tasks, *order)
+        .groupBy(*order)
+        .agg(F.min("order_date").alias("order_date"), F.count(F.lit(1)).alias("products"))
+        .filter(F.col("order_date").isNotNull())
     )
-    orders = items.groupBy(*order).agg(F.min("order_date").alias("order_date"), F.count(F.lit(1)).alias("products"))
-    numbered = assign_surrogate_keys(
-        orders.filter(F.col("order_date").isNotNull()), ["customer_id", "order_date", "order_number"], "place"
-    ).df
-
-    following = numbered.select(
-        (F.col("place") - 1).alias("place"),
-        F.col("customer_id").alias("next_customer"),
-        F.col("order_date").alias("next_date"),
-        _blocks("products", block).alias("right"),
+    orders = materialize(dated, "orders").repartition(tasks, "customer_id")
+    ids = customers.filter(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("customer_id"))
+    known = ids.repartition(tasks, "customer_id").distinct().withColumn("known", F.lit(True))
+    bought = left_join_split_hot(orders, known, "customer_id").filter("known").drop("known")
+    numbered = assign_surrogate_keys(bought, ["customer_id", "order_date", "order_number"], "place", tasks=tasks).df
+
+    def neighbour(name: str, step: int) -> DataFrame:
+        columns = [F.col(c).alias(f"{name}_{c}") for c in ("customer_id", "order_date", "products")]
+        return numbered.select((F.col("place") - step).alias("place"), *columns).repartition(tasks, "place")
+
+    def products_of(name: str) -> F.Column:
+        near = F.abs(F.datediff(f"{name}_order_date", "order_date")) <= within_days
+        return F.when((F.col(f"{name}_customer_id") == F.col("customer_id")) & near, F.col(f"{name}_products"))
+
+    places = (
+        numbered.repartition(tasks, "place")
+        .join(neighbour("next", 1), "place", "left")
+        .join(neighbour("previous", -1), "place", "left")
+        .select(*order, "place", "products", products_of("next").alias("next"), products_of("previous").alias("previous"))
     )
-    steps = (
-        numbered.join(following, "place")
-        .filter((F.col("customer_id") == F.col("next_customer")) & (F.datediff("next_date", "order_date") <= within_days))
-        .select("place", _blocks("products", block).alias("left"), "right")
+    placed = materialize(
+        items.select(*product).repartition(tasks, *order).join(places.repartition(tasks, *order), order).drop("order_number"),
+        "placed-items",
     )
-    placed = items.join(numbered.select(*order, "place"), order).select("place", "customer_id", "product_number")
-    own = F.xxhash64("product_number")
-    first = placed.join(steps, "place").select(
-        "place", "customer_id", "product_number", F.pmod(own, "left").alias("i"), _every("right").alias("j")
+    own = F.pmod(F.xxhash64("product_number"), _blocks("products", block))
+    first = placed.filter("next IS NOT NULL").select(
+        "place", "customer_id", "product_number", own.alias("i"), _every(_blocks("next", block)).alias("j")
     )
-    second = placed.withColumn("place", F.col("place") - 1).join(steps, "place").select(
-        "place", F.col("product_number").alias("next_number"), _every("left").alias("i"), F.pmod(own, "right").alias("j")
+    second = placed.filter("previous IS NOT NULL").select(
+        (F.col("place") - 1).alias("place"),
+        F.col("product_number").alias("next_number"),
+        _every(_blocks("previous", block)).alias("i"),
+        own.alias("j"),
     )
-    went = first.join(second, ["place", "i", "j"]).select("customer_id", "product_number", "next_number").distinct()
-    counts = went.groupBy("product_number", "next_number").agg(F.count(F.lit(1)).alias("customers"))
+    meeting = ["place", "i", "j"]
+    went = first.repartition(tasks, *meeting).join(second.repartition(tasks, *meeting), meeting)
+    pairs = placed.agg(F.sum("next").alias("pairs")).first()["pairs"] or 0
+    counts = _count_customers(went, ["product_number", "next_number"], "customers", task_count(spark, pairs, rows_per_task))
     ranked = Window.partitionBy("product_number").orderBy(F.desc("customers"), "next_number")
     best = counts.withColumn("next_rank", F.row_number().over(ranked)).filter(F.col("next_rank") <= partners)
-    buyers = placed.select("customer_id", "product_number").distinct().groupBy("product_number").agg(F.count(F.lit(1)).alias("buyers"))
+    buyers = _count_customers(placed, ["product_number"], "buyers", tasks)
     return best.join(buyers, "product_number").select("product_number", "next_rank", "next_number", "customers", "buyers")

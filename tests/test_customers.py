@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from starmart import session
+from starmart.plans import baskets
 from starmart.plans.baskets import next_purchases
 from starmart.plans.history import CustomerHistory
 from starmart.plans.identity import duplicate_customers
@@ -40,6 +42,21 @@ def test_next_purchases_by_hand(spark):
         assert sorted(map(tuple, got)) == [("A", 1, "B", 2, 2), ("B", 1, "B", 1, 2), ("B", 2, "C", 1, 2)]
 
 
+def test_next_purchases_deal_rows_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    stored = []
+
+    def materialize(df, purpose):
+        stored.append(df.rdd.getNumPartitions())
+        return session.materialize(df, purpose)
+
+    monkeypatch.setattr(baskets, "materialize", materialize)
+    raw = [_sold(str(n), "ab"[n % 2], n // 2, 20250101 + n % 2) for n in range(400)]
+    customers = spark.createDataFrame([_customer(n) for n in range(200)], CRM_CUST_INFO)
+    got = next_purchases(spark.createDataFrame(raw, CRM_SALES_DETAILS), customers, rows_per_task=10).collect()
+    assert sorted(map(tuple, got)) == [("A", 1, "B", 200, 200)]
+    assert min(stored) >= 40
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
