@@ -26,10 +26,11 @@ def read_sales_stream(
     """Sales lines arriving as extract files in ``source``, bound by position to the declared schema.
 
     Parquet files are read under the column names of those already there, so a renamed
-    column lands in its place; later files must have the same names.
+    column lands in its place; later files must have the same names.  A file counts however
+    old it is: by default Spark skips those a week older than the newest one it has read.
     """
     schema = spark.read.parquet(source).schema if fmt == "parquet" else CRM_SALES_DETAILS
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
     if fmt == "csv":
         reader = reader.option("header", True).option("quote", "\u0000").option("mode", "FAILFAST")
     if max_files_per_trigger:

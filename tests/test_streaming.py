@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -76,6 +78,19 @@ def test_ingest_stopped_between_batches_resumes_exactly(spark, scratch):
     assert same_bag(got, want), bag_diff(got, want)
 
 
+def test_files_older_than_those_ingested_still_count(spark, scratch):
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"
+    _deliver(spark, source, DELIVERIES[0])
+    ingest_available(spark, source, table, checkpoint)
+    before = set(Path(source).glob("*.parquet"))
+    _deliver(spark, source, DELIVERIES[1])
+    month_ago = time.time() - 30 * 86_400
+    for file in set(Path(source).glob("*.parquet")) - before:
+        os.utime(file, (month_ago, month_ago))
+    ingest_available(spark, source, table, checkpoint)
+    assert read_ingested(spark, table).count() == len(DELIVERIES[0]) + len(DELIVERIES[1])
+
+
 def test_ingest_reads_csv_deliveries(spark, scratch):
     table, checkpoint = f"{scratch}/table", f"{scratch}/cp"
     for i, rows in enumerate(DELIVERIES):
